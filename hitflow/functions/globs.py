@@ -1,0 +1,28 @@
+"""Glob patterns ('*' any run, '?' one character, all else literal) as
+SQL LIKE patterns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def glob_to_like(glob: str) -> str:
+    """LIKE pattern (escape character backslash) matching what ``glob`` does."""
+    out = []
+    for ch in glob:
+        if ch in "\\%_":
+            out.append("\\" + ch)
+        elif ch == "*":
+            out.append("%")
+        elif ch == "?":
+            out.append("_")
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def glob_to_like_col(glob: Column) -> Column:
+    """Column form of :func:`glob_to_like`."""
+    escaped = F.regexp_replace(glob, r"([\\%_])", r"\\$1")
+    return F.translate(escaped, "*?", "%_")
