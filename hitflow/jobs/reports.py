@@ -267,3 +267,7 @@ def corrected_trades(spark, base_dir):
 
 def approx_trade_price_quantiles(spark, base_dir):
     return trades.approx_trade_price_quantiles(_lines(spark, base_dir))
+
+
+def unknown_agent_browser_guess(spark, base_dir):
+    return agents.unknown_agent_browser_guess(_records(spark, base_dir), _rules(spark, base_dir))

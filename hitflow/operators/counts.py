@@ -111,3 +111,12 @@ def heavy_hitter_clients(records: DataFrame, share: float = 0.01) -> DataFrame:
     total = per_client.agg(F.sum("hits")).scalar()
     return (per_client.where(F.col("hits") >= F.lit(share) * total)
             .select("clientip", F.col("hits").alias("est_hits")))
+
+
+# Reference SQL (DuckDB) for the total count: distinct records with a value.
+TOTAL_TRAFFIC_SQL = """
+SELECT 'apachelog' AS key, count(*) AS count
+FROM (SELECT DISTINCT src_partition, src_offset FROM weblog_records
+      WHERE value IS NOT NULL) AS d
+HAVING count(*) > 0
+"""

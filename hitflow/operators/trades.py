@@ -187,3 +187,23 @@ def trade_json(trades: DataFrame) -> DataFrame:
     body = F.struct(*[F.col(col).alias(name) for name, col in EXPORT_NAMES])
     return trades.select("source_file", "line_no",
                          F.to_json(body, {"ignoreNullFields": "false"}).alias("json"))
+
+
+# Reference SQL (DuckDB). Bytes are compared through their hex text: byte
+# k (zero-based) is hex characters 2k+1 and 2k+2.
+
+TRADE_RESEND_REPORT_SQL = """
+WITH w AS (SELECT source_file, line_no,
+                  min(line_no) OVER (PARTITION BY source_file, line) AS first_line_no
+           FROM trade_lines WHERE octet_length(line) > 0)
+SELECT source_file, line_no, first_line_no FROM w WHERE line_no > first_line_no
+"""
+
+TRADE_REJECTS_SQL = """
+SELECT source_file, line_no,
+       CASE WHEN octet_length(line) < 75 THEN 'short' ELSE 'bad_number' END AS reason,
+       line
+FROM trade_lines
+WHERE octet_length(line) < 75
+   OR NOT regexp_matches(substring(hex(line), 61, 40), '^(3[0-9]|20)*$')
+"""

@@ -1,0 +1,76 @@
+"""Per-partition record order on a stream.
+
+One small stateful step, keyed by topic partition, does what needs the
+offset order of a partition:
+
+* drops records already seen (landed twice, or replayed): records of a
+  partition arrive in offset order, so the state is the last offset seen;
+* keeps stream time, the largest record time so far among rows marked as
+  timed, and flags rows whose window ended at or before stream time minus
+  the grace period.
+
+State is two numbers per partition, whatever the traffic. Rows enter Python
+as Arrow batches of the few columns the step is given.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+_STATE = "last_offset long, stream_us long"
+_NO_TIME = -(2 ** 63)
+
+
+def _make_step(grace_us: int | None, window_us: int | None):
+    import numpy as np
+    import pandas as pd
+
+    def step(key, batches, state):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        last_offset, stream_us = state.get if state.exists else (-1, None)
+        pdf = pdf.sort_values("src_offset", kind="stable").drop_duplicates("src_offset")
+        pdf = pdf[pdf["src_offset"] > last_offset]
+        if pdf.empty:
+            return
+        if grace_us is not None:
+            times = pdf["_us"].where(pdf["_timed"], _NO_TIME).to_numpy(dtype="int64")
+            running = np.maximum.accumulate(times)
+            if stream_us is not None:
+                running = np.maximum(running, stream_us)
+            window_end = pdf["_us"].to_numpy(dtype="int64")
+            window_end = window_end - np.mod(window_end, window_us) + window_us
+            pdf = pdf.assign(
+                _late=(running != _NO_TIME) & (window_end <= running - grace_us))
+            top = int(running[-1])
+            stream_us = None if top == _NO_TIME else top
+        state.update((int(pdf["src_offset"].iloc[-1]), stream_us))
+        yield pdf
+
+    return step
+
+
+def in_offset_order(df: DataFrame) -> DataFrame:
+    """Drop records (src_partition, src_offset) already seen on the stream."""
+    step = _make_step(None, None)
+    return df.groupBy("src_partition").applyInPandasWithState(
+        step, df.schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def flag_late(df: DataFrame, time_col: str, timed: F.Column, grace_minutes: int,
+              window_seconds: int) -> DataFrame:
+    """Drop repeated records and add ``_late``: the row's window ended at or
+    before stream time minus the grace; stream time counts rows where
+    ``timed`` holds."""
+    step = _make_step(grace_minutes * 60 * 1_000_000, window_seconds * 1_000_000)
+    prepared = df.withColumn("_us", F.unix_micros(F.col(time_col))).withColumn(
+        "_timed", F.coalesce(timed, F.lit(False)))
+    schema = T.StructType(prepared.schema.fields + [T.StructField("_late", T.BooleanType())])
+    out = prepared.groupBy("src_partition").applyInPandasWithState(
+        step, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return out.drop("_us", "_timed")
