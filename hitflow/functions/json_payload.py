@@ -24,10 +24,12 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
     "allowComments": "false",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "mode": "PERMISSIVE",
 }
 
+# Options of the payload struct, which also names the corrupt-record field.
+STRUCT_OPTIONS = dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_COLUMN)
+
 # The value, stripped of JSON white space, starts with '{' and ends with '}'.
 # Together with a clean parse this rejects arrays, scalars, literal null,
 # truncated text and trailing garbage after an object.
@@ -47,7 +49,7 @@ def payload_schema(fields=HIT_FIELDS) -> str:
 
 def parse_payload(value: Column, fields=HIT_FIELDS) -> Column:
     """Parse ``value`` into a struct of the named fields, all as text."""
-    return F.from_json(value, payload_schema(fields), JSON_OPTIONS)
+    return F.from_json(value, payload_schema(fields), STRUCT_OPTIONS)
 
 
 def is_object(value: Column, parsed: Column) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.functions.json_payload import (
-    CORRUPT_COLUMN, HIT_FIELDS, is_object, parse_payload, reject_reason, whole_number,
+    CORRUPT_COLUMN, HIT_FIELDS, JSON_OPTIONS, is_object, parse_payload, reject_reason,
+    whole_number,
 )
 
 RECORD_KEY = ["src_partition", "src_offset"]
@@ -110,93 +111,35 @@ def hits_with_field_value(records: DataFrame, field: str = "response",
             .distinct())
 
 
-# One lexical token of a JSON text: a double- or single-quoted string, a bare
-# word or number, or one structural character.
-_TOKEN = (r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-          r"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"
-          r"|[^\s\"'{}\[\]:,]++|[{}\[\]:,]")
-
-
-def top_level_fields(value: Column) -> Column:
-    """Array of struct(name, token) for each top-level member of a JSON
-    object text, in order, repeats included; ``token`` is the first token of
-    the member's value (a quoted string, a number or literal, '{' or '[').
-
-    A single pass over the tokens tracks nesting depth and whether a name or
-    a value is expected.
-    """
-    tokens = F.regexp_extract_all(value, F.lit(_TOKEN), 0)
-    pair_type = "array<struct<name:string,token:string>>"
-    init = F.struct(
-        F.lit(0).alias("depth"),
-        F.lit(0).alias("mode"),           # 0 name expected, 1 colon, 2 value
-        F.lit(None).cast("string").alias("name"),
-        F.array().cast(pair_type).alias("pairs"))
-
-    def step(acc, tok):
-        depth, mode, name, pairs = acc["depth"], acc["mode"], acc["name"], acc["pairs"]
-        opens = tok.isin("{", "[")
-        closes = tok.isin("}", "]")
-        at_top = depth == 1
-        value_start = at_top & (mode == 2) & ~tok.isin(":", ",", "}", "]")
-        new_pairs = F.when(
-            value_start,
-            F.concat(pairs, F.array(F.struct(name.alias("name"), tok.alias("token")))),
-        ).otherwise(pairs)
-        new_depth = (F.when(opens, depth + 1).when(closes, depth - 1).otherwise(depth))
-        new_mode = (F.when(at_top & (tok == ","), F.lit(0))
-                    .when(at_top & (tok == ":"), F.lit(2))
-                    .when(at_top & (mode == 0) & ~opens & ~closes, F.lit(1))
-                    .when(value_start, F.lit(3))
-                    .otherwise(mode))
-        new_name = F.when(at_top & (mode == 0) & ~opens & ~closes, tok).otherwise(name)
-        return F.struct(new_depth.alias("depth"), new_mode.alias("mode"),
-                        new_name.alias("name"), new_pairs.alias("pairs"))
-
-    pairs = F.aggregate(tokens, init, step)["pairs"]
-    return F.transform(pairs, lambda p: F.struct(_name_text(p["name"]).alias("name"),
-                                                 p["token"].alias("token")))
-
-
-def member_kind(token: Column) -> Column:
-    """JSON type of a value from its first token: 'text', 'number', 'null',
-    'boolean', 'object' or 'array'."""
-    first = F.substring(token, 1, 1)
-    return (F.when(first.isin('"', "'"), F.lit("text"))
-            .when(token == "null", F.lit("null"))
-            .when(token.isin("true", "false"), F.lit("boolean"))
-            .when(first == "{", F.lit("object"))
-            .when(first == "[", F.lit("array"))
-            .when(first.rlike(r"^[-0-9]$"), F.lit("number")))
-
-
-def _name_text(token: Column) -> Column:
-    """Text of a member name token: quoted names are JSON-decoded."""
-    quoted = token.startswith('"') | token.startswith("'")
-    decoded = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>",
-                          {"allowSingleQuotes": "true"})[0]
-    return F.when(quoted, decoded).otherwise(token)
+def last_members(members: Column) -> Column:
+    """Array of struct(name, text) with one entry per distinct name of a
+    parsed object map, holding the name's last value. Maps parsed from JSON
+    keep repeated names; only those rare objects take the per-name lookup."""
+    entries = F.map_entries(members)
+    names = F.map_keys(members)
+    deduped = F.transform(F.array_distinct(names), lambda k: F.struct(
+        k.alias("key"),
+        F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value")))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(deduped)
 
 
 def payload_field_profile(records: DataFrame) -> DataFrame:
     """Per top-level field name: hits carrying it and hits where its last
-    value is JSON null. A name repeated within one object counts once."""
+    value is JSON null. A name repeated within one object counts once.
+
+    Each hit's object is read as a map from name to value text (JSON null
+    gives a NULL value), reduced to the last value of each name.
+    """
     hit_values = (decode(records).where(F.col("is_hit"))
                   .select(*RECORD_KEY, "value")
                   .distinct())
-    pairs = hit_values.select(top_level_fields(F.col("value")).alias("pairs"))
-    per_hit = pairs.select(
-        F.explode(F.array_distinct(F.transform("pairs", lambda p: p["name"]))).alias("field"),
-        "pairs")
-    last_null = F.element_at(
-        F.filter("pairs", lambda p: p["name"] == F.col("field")), -1)["token"] == "null"
-    return (per_hit.select("field", last_null.alias("is_null"))
-            .groupBy("field")
-            .agg(F.count(F.lit(1)).alias("hits"),
-                 F.count(F.when(F.col("is_null"), 1)).alias("nulls")))
+    parsed = F.from_json("value", "map<string,string>", JSON_OPTIONS)
+    members = hit_values.select(F.inline(last_members(parsed)))
+    return members.groupBy(F.col("key").alias("field")).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"))
 
 
 __all__ = ["CORRUPT_COLUMN", "HIT_FIELDS", "RECORD_KEY", "HIT_COLUMNS", "decode", "hits",
            "weblog_hits", "weblog_rejects", "record_flags", "distinct_records",
-           "hits_with_field_value", "payload_field_profile", "top_level_fields",
-           "member_kind"]
+           "hits_with_field_value", "payload_field_profile", "last_members"]

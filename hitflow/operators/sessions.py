@@ -63,10 +63,11 @@ def new_visitors_daily(records: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors")))
 
 
-def approx_daily_visitors(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day: HyperLogLog++ estimate of distinct addresses (relative
-    standard deviation ``rsd``) and the exact hit count."""
+def approx_daily_visitors(records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per UTC day: a HyperLogLog sketch estimate of distinct addresses
+    (2^lg_k registers: about 0.4% standard error at 16, so well inside 3%)
+    and the exact hit count."""
     visits = hits(records, ["record_ts", "clientip"], where=F.col("clientip").isNotNull())
     return visits.groupBy(utc_day(F.col("record_ts")).alias("day")).agg(
-        F.approx_count_distinct("clientip", rsd).alias("visitors_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("clientip", lg_k)).alias("visitors_approx"),
         F.count(F.lit(1)).alias("hits"))

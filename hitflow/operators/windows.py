@@ -121,13 +121,14 @@ def distinct_visitors_per_window(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hits"))
 
 
-def approx_distinct_visitors_per_window(records: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per five-minute window: HyperLogLog++ estimate of distinct addresses
-    (relative standard deviation ``rsd``, a few KB of state per window) and
-    the exact hit count."""
+def approx_distinct_visitors_per_window(records: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per five-minute window: a HyperLogLog sketch estimate of distinct
+    addresses (2^lg_k registers: about 1.6% standard error at 12, a few KB
+    of mergeable state per window, exact for small counts) and the exact
+    hit count."""
     visits = visitor_hits(records)
     return visits.groupBy(window_start(F.col("record_ts")).alias("window_start")).agg(
-        F.approx_count_distinct("clientip", rsd).alias("visitors_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("clientip", lg_k)).alias("visitors_approx"),
         F.count(F.lit(1)).alias("hits"))
 
 
