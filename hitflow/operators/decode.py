@@ -111,6 +111,39 @@ def hits_with_field_value(records: DataFrame, field: str = "response",
             .distinct())
 
 
+def decode_json(records: DataFrame, fields=HIT_FIELDS,
+                value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Split records into (good, rejected): good rows carry every named
+    top-level field as text (``f_<name>``); rejected rows carry the reason.
+    Works on batch and streaming DataFrames; the payload is parsed once."""
+    cols = records.columns
+    parsed = records.select(*cols, F.explode(F.array(
+        parse_payload(F.col(value), tuple(fields)))).alias("_p"))
+    ok = is_object(F.col(value), F.col("_p"))
+    good = parsed.where(ok).select(
+        *cols, *[F.col("_p").getField(f).alias(f"f_{f}") for f in fields])
+    rejected = parsed.where(~ok).select(*cols, reject_reason(F.col(value)).alias("reason"))
+    return good, rejected
+
+
+def project_fields(good: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Typed columns from decoded text fields: 'string' keeps the text,
+    'long' reads a JSON number or decimal text truncated toward zero
+    (anything else NULL). A missing field is NULL."""
+    out = []
+    for name, kind in types.items():
+        text = F.col(f"f_{name}")
+        out.append((whole_number(text) if kind == "long" else text).alias(name))
+    return good.select(*[c for c in good.columns if not c.startswith("f_")], *out)
+
+
+def filter_by_field(df: DataFrame, name: str, predicate) -> DataFrame:
+    """Rows whose column ``name`` satisfies ``predicate`` (a function from
+    Column to boolean Column); a missing (NULL) field never passes."""
+    c = F.col(name)
+    return df.where(c.isNotNull() & F.coalesce(predicate(c), F.lit(False)))
+
+
 def last_members(members: Column) -> Column:
     """Array of struct(name, text) with one entry per distinct name of a
     parsed object map, holding the name's last value. Maps parsed from JSON
@@ -142,4 +175,5 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
 
 __all__ = ["CORRUPT_COLUMN", "HIT_FIELDS", "RECORD_KEY", "HIT_COLUMNS", "decode", "hits",
            "weblog_hits", "weblog_rejects", "record_flags", "distinct_records",
-           "hits_with_field_value", "payload_field_profile", "last_members"]
+           "hits_with_field_value", "payload_field_profile", "last_members",
+           "decode_json", "project_fields", "filter_by_field"]

@@ -24,6 +24,23 @@ from hitflow.plans.ordered import running_max
 GRACE_MINUTES = 1435
 
 
+def assign_windows(df: DataFrame, time_col: str = "record_ts",
+                   seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Put each row in its epoch-aligned tumbling window [start, end)."""
+    if df.isStreaming:
+        return df.withColumn("window", F.window(time_col, f"{seconds} seconds"))
+    t = F.col(time_col)
+    return df.withColumn("window", F.struct(window_start(t, seconds).alias("start"),
+                                            window_end(t, seconds).alias("end")))
+
+
+def window_bounds(df: DataFrame, window_col: str = "window") -> DataFrame:
+    """Replace a window struct by its start and end in epoch milliseconds."""
+    w = F.col(window_col)
+    return df.withColumn("window_start_ms", epoch_millis(w["start"])).withColumn(
+        "window_end_ms", epoch_millis(w["end"])).drop(window_col)
+
+
 def visitor_hits(records: DataFrame) -> DataFrame:
     """Distinct hits with a client address: partition, offset, time, address."""
     return hits(records, ["record_ts", "clientip"], where=F.col("clientip").isNotNull())
