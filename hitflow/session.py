@@ -68,3 +68,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/hitflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage,
+    for a result that several later steps read (lost executors recompute
+    nothing before it)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

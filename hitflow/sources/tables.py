@@ -46,10 +46,28 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str,
+               spread: bool = True) -> DataFrame:
+    """Read one landed table with its declared schema.
+
+    With ``spread``, a table whose scan yields fewer input partitions than
+    the cluster's default parallelism (a few large row groups) is spread
+    round-robin over that many partitions, so per-row decoding is not left
+    to a handful of tasks. Large tables, with many files and row groups, are
+    read as they are.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has
+    fewer partitions than that; otherwise return it unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
