@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hitflow.functions.times import utc_day
 from hitflow.operators.decode import hits
 from hitflow.operators.windows import visitor_hits
+from hitflow.session import materialize
 
 
 def visitor_sessions(records: DataFrame, gap_minutes: int = 30,
@@ -22,9 +23,10 @@ def visitor_sessions(records: DataFrame, gap_minutes: int = 30,
     """Sessions per address: a new session starts at the first hit and at
     every hit more than ``gap_minutes`` after the previous one."""
     gap = gap_minutes * 60 * 1_000_000
-    visits = (visitor_hits(records)
-              .withColumn("_t", F.unix_micros("record_ts"))
-              .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))))
+    visits = materialize(visitor_hits(records)
+                         .withColumn("_t", F.unix_micros("record_ts"))
+                         .withColumn("_b", F.floor(F.col("_t")
+                                                   / F.lit(bucket_seconds * 1_000_000))))
     per_bucket = visits.groupBy("clientip", "_b").agg(F.max("_t").alias("_bmax"))
     earlier = Window.partitionBy("clientip").orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1)
