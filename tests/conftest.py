@@ -29,9 +29,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def small_dir(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    """The smallest tables, and their odd copy (nulls, repeated rows and
+    repeated keys)."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")
