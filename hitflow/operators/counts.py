@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hitflow.functions.json_payload import status_text
 from hitflow.functions.times import utc_day, utc_hour
 from hitflow.operators.decode import RECORD_KEY, hits, record_flags
+from hitflow.session import materialize
 
 TOTAL_KEY = "apachelog"
 SUCCESS_KEY = "Success"
@@ -120,10 +121,11 @@ def top_clients(records: DataFrame, k: int = 100) -> DataFrame:
 def heavy_hitter_clients(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Addresses sending at least ``share`` of all hits with a client address.
 
-    Counts are exact (grouped with map-side combine); the total is a scalar
-    subquery, evaluated once and broadcast as a value.
+    Counts are exact (grouped with map-side combine) and written once; the
+    total is a scalar subquery over them, evaluated once and broadcast as a
+    value.
     """
-    per_client = client_hits(records)
+    per_client = materialize(client_hits(records))
     total = per_client.agg(F.sum("hits")).scalar()
     return (per_client.where(F.col("hits") >= F.lit(share) * total)
             .select("clientip", F.col("hits").alias("est_hits")))

@@ -58,8 +58,10 @@ def new_visitors_daily(records: DataFrame) -> DataFrame:
     time in the whole log."""
     daily = (visitor_hits(records)
              .select("clientip", utc_day(F.col("record_ts")).alias("day")).distinct())
-    first = daily.groupBy("clientip").agg(F.min("day").alias("first_day"))
-    return (daily.join(first, "clientip")
+    # An address has at most one row per day, so the window per address is
+    # small even for the busiest address.
+    first = F.min("day").over(Window.partitionBy("clientip"))
+    return (daily.withColumn("first_day", first)
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("visitors"),
                  F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors")))
