@@ -15,35 +15,38 @@ from pyspark.sql import functions as F
 from hitflow.functions.times import utc_day
 from hitflow.operators.decode import hits
 from hitflow.operators.windows import visitor_hits
+from hitflow.plans.ordered import range_buckets
 from hitflow.session import materialize
 
 
 def visitor_sessions(records: DataFrame, gap_minutes: int = 30,
-                     bucket_seconds: int = 86_400) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Sessions per address: a new session starts at the first hit and at
     every hit more than ``gap_minutes`` after the previous one."""
     gap = gap_minutes * 60 * 1_000_000
-    visits = materialize(visitor_hits(records)
-                         .withColumn("_t", F.unix_micros("record_ts"))
-                         .withColumn("_b", F.floor(F.col("_t")
-                                                   / F.lit(bucket_seconds * 1_000_000))))
-    per_bucket = visits.groupBy("clientip", "_b").agg(F.max("_t").alias("_bmax"))
-    earlier = Window.partitionBy("clientip").orderBy("_b").rowsBetween(
+    order = ["_t", "src_partition", "src_offset"]
+    visits = materialize(range_buckets(
+        visitor_hits(records).withColumn("_t", F.unix_micros("record_ts")),
+        ["clientip", *order], buckets))
+    per_bucket = visits.groupBy("clientip", "_bucket").agg(F.max("_t").alias("_bmax"))
+    earlier = Window.partitionBy("clientip").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_bucket.select("clientip", "_b", F.max("_bmax").over(earlier).alias("_prev_max"))
+    carry = per_bucket.select("clientip", "_bucket",
+                              F.max("_bmax").over(earlier).alias("_prev_max"))
     # Order within a bucket: time, then position, so equal times are stable.
-    inside = Window.partitionBy("clientip", "_b").orderBy("_t", "src_partition", "src_offset")
-    flagged = (visits.join(carry, ["clientip", "_b"])
-               .withColumn("_prev", F.coalesce(F.lag("_t").over(inside), F.col("_prev_max")))
-               .withColumn("_start", F.when(F.col("_prev").isNull()
-                                            | (F.col("_t") - F.col("_prev") > gap), F.col("_t"))))
+    inside = Window.partitionBy("clientip", "_bucket").orderBy(*order)
+    flagged = materialize(
+        visits.join(carry, ["clientip", "_bucket"])
+        .withColumn("_prev", F.coalesce(F.lag("_t").over(inside), F.col("_prev_max")))
+        .withColumn("_start", F.when(F.col("_prev").isNull()
+                                     | (F.col("_t") - F.col("_prev") > gap), F.col("_t"))))
     # Latest session start at or before each hit: within the bucket, else
     # the last start of earlier buckets.
-    starts = flagged.groupBy("clientip", "_b").agg(F.max("_start").alias("_bstart"))
-    start_carry = starts.select("clientip", "_b",
+    starts = flagged.groupBy("clientip", "_bucket").agg(F.max("_start").alias("_bstart"))
+    start_carry = starts.select("clientip", "_bucket",
                                 F.max("_bstart").over(earlier).alias("_prev_start"))
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    assigned = (flagged.join(start_carry, ["clientip", "_b"])
+    assigned = (flagged.join(start_carry, ["clientip", "_bucket"])
                 .withColumn("_session", F.coalesce(F.max("_start").over(upto),
                                                    F.col("_prev_start"))))
     return (assigned.groupBy("clientip", "_session")

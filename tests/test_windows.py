@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitflow.jobs import reports
 from hitflow.operators import changelog, sessions, windows
-from hitflow.plans.ordered import previous_value, running_count, running_max, time_bucket
+from hitflow.plans.ordered import previous_value, running_count, running_max
 from hitflow.sources.tables import read_table
 
 
@@ -85,9 +85,16 @@ def test_running_helpers_against_sorting(spark):
                 last = o
     ts = spark.createDataFrame([(i % 2, i, datetime(2026, 1, 1) + timedelta(seconds=i * 7))
                                 for i in range(200)], "k int, o long, t timestamp")
-    numbered = running_count(ts, ["k"], ["t", "o"], time_bucket(F.col("t"), 60), "n").collect()
-    for r in numbered:
-        assert r.n == r.o // 2 + 1
+    for buckets in (1, 3, 16):
+        numbered = running_count(ts, ["k"], ["t", "o"], "n", buckets=buckets).collect()
+        for r in numbered:
+            assert r.n == r.o // 2 + 1
+    # One instant holding most rows still numbers correctly across buckets.
+    burst = spark.createDataFrame([(0, i, datetime(2026, 1, 1)) for i in range(50)],
+                                  "k int, o long, t timestamp")
+    got = sorted((r.o, r.n) for r in running_count(burst, ["k"], ["t", "o"], "n",
+                                                   buckets=7).collect())
+    assert got == [(i, i + 1) for i in range(50)]
 
 
 def test_changelogs_match_sorting(spark, small_dir, records_rows):
@@ -97,7 +104,7 @@ def test_changelogs_match_sorting(spark, small_dir, records_rows):
     expected = {k: i for i, k in enumerate(order, start=1)}
     got = {(r.src_partition, r.src_offset): r.running_count
            for r in changelog.total_traffic_changelog(_records(spark, small_dir),
-                                                      bucket_seconds=3600).collect()}
+                                                      buckets=5).collect()}
     assert got == expected
 
     hits = brute.hits(records_rows)
@@ -123,10 +130,10 @@ def test_changelogs_match_sorting(spark, small_dir, records_rows):
 
 def test_sessions(spark, small_dir, records_rows):
     expected = brute.sessions(records_rows)
-    for bucket in (86_400, 1800):
+    for buckets in (None, 2, 23):
         got = {(r.clientip, brute.utc(r.session_start), brute.utc(r.session_end), r.hits)
                for r in sessions.visitor_sessions(_records(spark, small_dir),
-                                                  bucket_seconds=bucket).collect()}
+                                                  buckets=buckets).collect()}
         assert got == expected
 
 
