@@ -271,3 +271,7 @@ def approx_trade_price_quantiles(spark, base_dir):
 
 def unknown_agent_browser_guess(spark, base_dir):
     return agents.unknown_agent_browser_guess(_records(spark, base_dir), _rules(spark, base_dir))
+
+
+def agent_version_counts(spark, base_dir):
+    return agents.agent_version_counts(_records(spark, base_dir), _rules(spark, base_dir))
