@@ -161,16 +161,19 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
     value is JSON null. A name repeated within one object counts once.
 
     Each hit's object is read as a map from name to value text (JSON null
-    gives a NULL value), reduced to the last value of each name.
+    gives a NULL value), reduced to one (name, is-null) entry per name.
+    Landed copies are removed on that narrow list, never on the payloads.
     """
-    hit_values = (decode(records).where(F.col("is_hit"))
-                  .select(*RECORD_KEY, "value")
-                  .distinct())
     parsed = F.from_json("value", "map<string,string>", JSON_OPTIONS)
-    members = hit_values.select(F.inline(last_members(parsed)))
-    return members.groupBy(F.col("key").alias("field")).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"))
+    members = F.transform(last_members(parsed), lambda m: F.struct(
+        m["key"].alias("field"), m["value"].isNull().alias("is_null")))
+    per_hit = (decode(records).where(F.col("is_hit"))
+               .select(*RECORD_KEY, members.alias("members"))
+               .distinct())
+    return (per_hit.select(F.inline("members"))
+            .groupBy("field")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.count(F.when(F.col("is_null"), 1)).alias("nulls")))
 
 
 __all__ = ["CORRUPT_COLUMN", "HIT_FIELDS", "RECORD_KEY", "HIT_COLUMNS", "decode", "hits",
