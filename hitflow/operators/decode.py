@@ -144,39 +144,27 @@ def filter_by_field(df: DataFrame, name: str, predicate) -> DataFrame:
     return df.where(c.isNotNull() & F.coalesce(predicate(c), F.lit(False)))
 
 
-def last_members(members: Column) -> Column:
-    """Array of struct(name, text) with one entry per distinct name of a
-    parsed object map, holding the name's last value. Maps parsed from JSON
-    keep repeated names; only those rare objects take the per-name lookup."""
-    entries = F.map_entries(members)
-    names = F.map_keys(members)
-    deduped = F.transform(F.array_distinct(names), lambda k: F.struct(
-        k.alias("key"),
-        F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value")))
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(deduped)
-
-
 def payload_field_profile(records: DataFrame) -> DataFrame:
     """Per top-level field name: hits carrying it and hits where its last
     value is JSON null. A name repeated within one object counts once.
 
     Each hit's object is read as a map from name to value text (JSON null
-    gives a NULL value), reduced to one (name, is-null) entry per name.
-    Landed copies are removed on that narrow list, never on the payloads.
+    gives a NULL value; a repeated name stays repeated) and exploded with
+    positions. One aggregate per (record, name) keeps the null flag of the
+    name's last value and absorbs landed copies, on narrow rows; payloads
+    are never shuffled.
     """
     parsed = F.from_json("value", "map<string,string>", JSON_OPTIONS)
-    members = F.transform(last_members(parsed), lambda m: F.struct(
-        m["key"].alias("field"), m["value"].isNull().alias("is_null")))
-    per_hit = (decode(records).where(F.col("is_hit"))
-               .select(*RECORD_KEY, members.alias("members"))
-               .distinct())
-    return (per_hit.select(F.inline("members"))
-            .groupBy("field")
-            .agg(F.count(F.lit(1)).alias("hits"),
-                 F.count(F.when(F.col("is_null"), 1)).alias("nulls")))
+    members = (decode(records).where(F.col("is_hit"))
+               .select(*RECORD_KEY, F.posexplode(parsed).alias("pos", "field", "text")))
+    per_hit = members.groupBy(*RECORD_KEY, "field").agg(
+        F.max_by(F.col("text").isNull(), "pos").alias("is_null"))
+    return per_hit.groupBy("field").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count(F.when(F.col("is_null"), 1)).alias("nulls"))
 
 
 __all__ = ["CORRUPT_COLUMN", "HIT_FIELDS", "RECORD_KEY", "HIT_COLUMNS", "decode", "hits",
            "weblog_hits", "weblog_rejects", "record_flags", "distinct_records",
-           "hits_with_field_value", "payload_field_profile", "last_members",
+           "hits_with_field_value", "payload_field_profile",
            "decode_json", "project_fields", "filter_by_field"]
