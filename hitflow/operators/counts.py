@@ -83,7 +83,7 @@ def response_class_counts(records: DataFrame) -> DataFrame:
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
     """Per UTC hour: distinct records with a non-null value, and hits."""
-    flags = record_flags(records).where(F.col("has_value"))
+    flags = record_flags(records, []).where(F.col("has_value"))
     return flags.groupBy(utc_hour(F.col("record_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_hit"), 1)).alias("hits"))
@@ -91,7 +91,7 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
 
 def daily_summary(records: DataFrame) -> DataFrame:
     """Per UTC day: records, hits, rejects, distinct visitors, server errors."""
-    flags = record_flags(records)
+    flags = record_flags(records, ["clientip", "response"])
     server_error = F.col("is_hit") & F.col("response").between(500, 599)
     return flags.groupBy(utc_day(F.col("record_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),

@@ -84,13 +84,15 @@ def weblog_rejects(records: DataFrame) -> DataFrame:
             .distinct())
 
 
-def record_flags(records: DataFrame) -> DataFrame:
+def record_flags(records: DataFrame, columns=("clientip", "response", "log_ts",
+                                              "agent")) -> DataFrame:
     """One row per distinct record: record time, whether the value is non-null,
-    whether it is a hit, plus the hit fields (NULL for rejects)."""
+    whether it is a hit, plus the named hit fields (NULL for rejects). Only
+    the named fields travel through the deduplicating shuffle."""
     return (decode(records)
             .select(*RECORD_KEY, "record_ts",
                     F.col("value").isNotNull().alias("has_value"),
-                    "is_hit", "clientip", "response", "log_ts", "agent")
+                    "is_hit", *columns)
             .distinct())
 
 
