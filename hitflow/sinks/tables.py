@@ -1,18 +1,45 @@
-"""Table writers whose reruns replace earlier output or add nothing twice."""
+"""Table writers whose reruns replace earlier output or add nothing twice.
+
+Nothing already stored is deleted: a rerun of a table writes a new version
+folder next to the earlier ones, and readers take the newest version.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new version of the Parquet table at ``path`` and
+    return the version's folder; :func:`read_latest` reads the newest one,
+    so a rerun replaces what readers see without deleting earlier files."""
+    version = f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(version)
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest version of the table at ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root)
+             if st.isDirectory() and st.getPath().getName().startswith("version=")]
+    if not names:
+        raise FileNotFoundError(f"no table version under {path}")
+    return f"{path.rstrip('/')}/{max(names)}"
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the table at ``path``."""
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
