@@ -67,7 +67,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when its scan has
     fewer partitions than that; otherwise return it unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
