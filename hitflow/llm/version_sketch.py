@@ -136,6 +136,8 @@ def spliced_versions(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     named = docs.withColumn("key", F.xxhash64("doc_id", "text")).withColumn("key2", F.xxhash64("text", F.lit(1)))
+    # Both joins below read just these columns, so the texts are shuffled once.
+    texts = named.select("key", "key2", "text")
     order = ["doc_id", "key", "key2"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = named.select(*order, F.length("text").alias("n")).distinct()
@@ -147,15 +149,15 @@ def spliced_versions(docs: DataFrame) -> DataFrame:
     runs = runs.select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"),
                        F.sum("rows").over(Window.partitionBy(F.lit(0))).alias("total"))
     ranked = materialize(placed.join(F.broadcast(runs), "part").select(
-        "key", "key2", "n", "total", (F.col("before") + F.expr("place & 8589934591")).alias("at")))
-    asks = ranked.select(F.col("key").alias("to"), F.col("key2").alias("to2"), F.expr("n div 2").alias("want"),
+        *order, "n", "total", (F.col("before") + F.expr("place & 8589934591")).alias("at")))
+    asks = ranked.select(F.col("key").alias("to"), F.col("key2").alias("to2"), "doc_id", F.expr("n div 2").alias("want"),
                          ((F.col("at") + 1) % F.col("total")).alias("at"))
     asks = ranked.select("key", "key2", "at").join(asks, "at").drop("at")
-    heads = named.join(asks, ["key", "key2"])
-    heads = heads.select(F.col("to").alias("key"), F.col("to2").alias("key2"),
+    heads = texts.join(asks, ["key", "key2"])
+    heads = heads.select(F.col("to").alias("key"), F.col("to2").alias("key2"), "doc_id",
                          F.expr("substring(text, 1, cast(want as int))").alias("head"),
                          sentence_sample(F.col("text")).alias("next_sample")).dropDuplicates(["key", "key2"])
     kept = F.expr("substring(text, 1, length(text) - cast(length(text) div 2 as int))")
-    return named.join(heads, ["key", "key2"]).select(
+    return texts.join(heads, ["key", "key2"]).select(
         "doc_id", "text", F.concat(kept, "head").alias("edited"),
         sentence_sample(F.col("text")).alias("sample"), "next_sample")
