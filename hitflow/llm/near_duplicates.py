@@ -134,6 +134,16 @@ def similar_neighbours(sets: DataFrame, percent: int, nearest_only: bool) -> Dat
     return pairs.groupBy("a", "b").agg(F.max("equal").alias("equal"))
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each set its most similar partner with a larger id and with a
+    smaller one, so the number of pairs stays below twice the number of sets."""
+    def best(one: str, two: str) -> DataFrame:
+        top = F.max(F.struct("equal", F.xxhash64("a", "b").alias("tie"), two))
+        return pairs.groupBy(one).agg(top.alias("top")).select(one, f"top.{two}").select("a", "b")
+
+    return materialize(best("a", "b").union(best("b", "a")).distinct())
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach ``percent`` % similarity."""
 
@@ -175,7 +185,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     marks = F.concat(*[F.substring("tokens", 4 * t + 4, 1) for t in range(TOKENS)])
     sets = classes.select("id", F.col("id").alias("label"), "n_shingles", "tokens", marks.alias("marks"))
 
-    nearest = materialize(similar_neighbours(sets, percent, nearest_only=True))
+    nearest = _closest(materialize(similar_neighbours(sets, percent, nearest_only=True)))
     links = materialize(confirmed(nearest, docs, width, percent))
     shared = features.where("doc_id is not null").groupBy("doc_id").agg(
         F.min("set_key").alias("one"), F.max("set_key").alias("two")).where("one <> two")
