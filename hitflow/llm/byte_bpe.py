@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files of this vocabulary family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 500_000
-BATCH_CHARACTERS = 8_000_000
+KEPT_PIECES = 300_000
+BATCH_CHARACTERS = 6_000_000
 WORD_BITS = 256
 NO_PAIR = np.iinfo(np.int32).max
 
