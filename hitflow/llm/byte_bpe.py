@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files of this vocabulary family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 300_000
-BATCH_CHARACTERS = 6_000_000
+KEPT_PIECES = 100_000
+BATCH_CHARACTERS = 2_000_000
 WORD_BITS = 256
 NO_PAIR = np.iinfo(np.int32).max
 
@@ -108,8 +108,8 @@ class Vocabulary:
         last[np.cumsum(sizes) - 1] = True
         ids = np.append(self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)], 0)
         end = len(ids) - 1
-        after, before = np.arange(1, end + 2), np.arange(-1, end)
-        ranks = np.full(end + 1, NO_PAIR, np.int64)
+        after, before = np.arange(1, end + 2, dtype=np.int32), np.arange(-1, end, dtype=np.int32)
+        ranks = np.full(end + 1, NO_PAIR, np.int32)
         inner = np.flatnonzero(~last[:end])
         ranks[inner] = self._pair_ranks(ids[inner], ids[inner + 1])
         queue, alive = RankQueue(self.size), np.ones(end + 1, bool)
@@ -188,18 +188,19 @@ def encoded(text: Column, rank_file: str) -> Column:
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(content)
-        ends, ids, decoded, waiting, characters = [0], [np.zeros(0, np.int32)], [], [], 0
+        parts, waiting, characters = [], [], 0
         for row, value in enumerate(texts, 1):
             waiting.append(value.as_py() or "")
             characters += len(waiting[-1])
             if characters < BATCH_CHARACTERS and row < len(texts):
                 continue
-            for own in vocabulary.encode_all(waiting):
-                ids.append(own)
-                ends.append(ends[-1] + len(own))
-                decoded.append(vocabulary.decode(own.tolist()))
+            ids = list(vocabulary.encode_all(waiting))
+            ends = np.cumsum([0, *map(len, ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+            decoded = pa.array([vocabulary.decode(own.tolist()) for own in ids], pa.binary())
+            parts.append(pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"]))
             waiting, characters = [], 0
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
+            [("ids", pa.list_(pa.int32())), ("decoded", pa.binary())]))
 
     return encode(text)
