@@ -33,23 +33,37 @@ STRUCT_OPTIONS = dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_COLUMN)
 # The value, stripped of JSON white space, starts with '{' and ends with '}'.
 # Together with a clean parse this rejects arrays, scalars, literal null,
 # truncated text and trailing garbage after an object.
-_OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
-_BLANK = r"^[ \t\r\n]*$"
+_OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+_BLANK = r"^[ \t\r\n]*\z"
 
 # A decimal number written as text: optional sign, digits with an optional
 # fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def payload_schema(fields=HIT_FIELDS) -> str:
-    """DDL of the struct the payload is parsed into: every field as text."""
-    cols = ", ".join(f"`{name}` STRING" for name in fields)
-    return f"{cols}, {CORRUPT_COLUMN} STRING"
+def parse_object(value: Column, fields: str) -> Column:
+    """Parse ``value`` into a struct of ``fields`` (DDL) and the corrupt-record
+    field, which is set unless the value is one complete JSON object.
+
+    The value is parsed as the only element of an array inside another object,
+    so text after its closing brace breaks the parse or adds an element.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), value, F.lit('],"end":1}')),
+                          f"v ARRAY<STRUCT<{fields}>>, end INT, {CORRUPT_COLUMN} STRING", STRUCT_OPTIONS)
+
+    def element(outer: Column) -> Column:
+        alone = F.coalesce((F.size(outer["v"]) == 1) & (outer["end"] == 1)
+                           & outer[CORRUPT_COLUMN].isNull() & F.get(outer["v"], F.lit(0)).isNotNull(), F.lit(False))
+        return F.when(value.isNotNull(), F.coalesce(
+            F.get(outer["v"], F.lit(0)), F.from_json(F.lit("{}"), fields)).withField(
+            CORRUPT_COLUMN, F.when(~alone, value)))
+
+    return F.transform(F.array(wrapped), element)[0]
 
 
 def parse_payload(value: Column, fields=HIT_FIELDS) -> Column:
     """Parse ``value`` into a struct of the named fields, all as text."""
-    return F.from_json(value, payload_schema(fields), STRUCT_OPTIONS)
+    return parse_object(value, ", ".join(f"`{name}` STRING" for name in fields))
 
 
 def is_object(value: Column, parsed: Column) -> Column:
@@ -70,8 +84,10 @@ def reject_reason(value: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A JSON number or decimal text truncated toward zero; else NULL."""
-    return F.when(text.rlike(_DECIMAL_TEXT),
-                  text.try_cast("decimal(38,9)").try_cast("bigint"))
+    plain = F.regexp_extract(text, r"^([+-]?[0-9]*)[.0-9]*\z", 1)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.when(
+        text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint"))
+        .when(plain.rlike("[0-9]"), plain.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")))
 
 
 def status_text(response: Column) -> Column:

@@ -36,12 +36,12 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-# Latest instant the payload time may name: 9999-12-31 23:59:59.999 UTC.
-_MAX_EPOCH_MILLIS = 253402300799999
+# Latest millisecond that a timestamp in microseconds can hold.
+_MAX_EPOCH_MILLIS = 9223372036854775
 
-_APACHE = r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
-_EPOCH_MILLIS = r"^[0-9]{1,16}$"
-_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+_APACHE = r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
+_EPOCH_MILLIS = r"^[0-9]{1,16}\z"
+_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 
 def parse_event_time(text: Column) -> Column:

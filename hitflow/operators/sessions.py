@@ -76,5 +76,5 @@ def approx_daily_visitors(records: DataFrame, lg_k: int = 16) -> DataFrame:
     and the exact hit count."""
     visits = hits(records, ["record_ts", "clientip"], where=F.col("clientip").isNotNull())
     return visits.groupBy(utc_day(F.col("record_ts")).alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("clientip", lg_k)).alias("visitors_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("clientip"), lg_k)).alias("visitors_approx"),
         F.count(F.lit(1)).alias("hits"))

@@ -51,8 +51,8 @@ def trade_records(lines: DataFrame) -> DataFrame:
     valid = _with_checks(lines).where(F.col("reason").isNull())
     time_text = text_field(line, 0, 9)
     trade_ts = F.try_to_timestamp(
-        F.concat(F.date_format(trade_date("source_file"), "yyyy-MM-dd"), F.lit(" "), time_text),
-        F.lit("yyyy-MM-dd HHmmssSSS"))
+        F.concat(F.date_format(trade_date("source_file"), "yyyy-MM-dd"), F.lit(" "), time_text, F.lit(" +0000")),
+        F.lit("yyyy-MM-dd HHmmssSSS Z"))
     price = (digits_value(field_bytes(line, 39, 11)) / F.lit(10000)).cast("decimal(11,4)")
     return valid.select(
         "source_file", "line_no",

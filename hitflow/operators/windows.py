@@ -145,7 +145,7 @@ def approx_distinct_visitors_per_window(records: DataFrame, lg_k: int = 12) -> D
     hit count."""
     visits = visitor_hits(records)
     return visits.groupBy(window_start(F.col("record_ts")).alias("window_start")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("clientip", lg_k)).alias("visitors_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("clientip"), lg_k)).alias("visitors_approx"),
         F.count(F.lit(1)).alias("hits"))
 
 
