@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm import byte_bpe, language_id, near_duplicates, secret_scan, source_mix
+from hitflow.llm.text_arrays import small_batches
 from hitflow.session import materialize, new_run_dir
 
 # A text whose best language scores lower is not in any known language.
@@ -22,6 +23,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and texts in no known language."""
+    small_batches(spark)
     guess = language_id.predicted_language(F.col("text"), language_id.train(docs))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), guess.alias("guess"))
     return rows.where((F.col("guess.lang") != language_id.UNKNOWN)
@@ -56,6 +58,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
+    small_batches(spark)
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = byte_bpe.encoded(F.col("text"), rank_file)
     return docs.select("doc_id", "source", "text", tokens.alias("tokens")).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hitflow.llm import (byte_bpe, language_id, near_duplicates, repeated_text, resampling, secret_scan,
                          source_mix, toxicity, vector_index, version_sketch)
 from hitflow.llm.samples import labelled_sample
+from hitflow.llm.text_arrays import small_batches
 from hitflow.session import materialize
 
 
@@ -63,6 +64,7 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the
     bytes they decode to."""
+    small_batches(spark)
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = table(spark, base_dir, "documents")
     return docs.select("doc_id", byte_bpe.encoded(F.col("text"), rank_file).alias("x")).select(

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -93,3 +95,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
         else:
             sets.append(partial[words - 1][a:a + 1] if words else hashes[:0])
     return sets
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Sends texts to Python ``BATCH_ROWS`` at a time from now on, unless the
+    session already uses smaller batches. Whole batches are held on both sides,
+    and Spark's default of 10,000 rows is meant for narrow ones."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
