@@ -3,8 +3,6 @@ SQL LIKE patterns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def glob_to_like(glob: str) -> str:
@@ -20,9 +18,3 @@ def glob_to_like(glob: str) -> str:
         else:
             out.append(ch)
     return "".join(out)
-
-
-def glob_to_like_col(glob: Column) -> Column:
-    """Column form of :func:`glob_to_like`."""
-    escaped = F.regexp_replace(glob, r"([\\%_])", r"\\$1")
-    return F.translate(escaped, "*?", "%_")

@@ -19,25 +19,6 @@ TOTAL_KEY = "apachelog"
 SUCCESS_KEY = "Success"
 
 
-def count_by_key(df: DataFrame, key, value=None, out: str = "count") -> DataFrame:
-    """Count rows per ``key``, skipping rows whose key (or ``value``) is NULL."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    keep = key_col.isNotNull()
-    if value is not None:
-        keep = keep & (F.col(value) if isinstance(value, str) else value).isNotNull()
-    return df.where(keep).groupBy(key_col).agg(F.count(F.lit(1)).alias(out))
-
-
-def rekey(df: DataFrame, key, value=None) -> DataFrame:
-    """Replace the key (and value) of each row with the given columns, for
-    example a constant, a status text, a browser or an address."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    cols = [key_col.alias("key")]
-    if value is not None:
-        cols.append((F.col(value) if isinstance(value, str) else value).alias("value"))
-    return df.select(*cols)
-
-
 def total_traffic(records: DataFrame) -> DataFrame:
     """One row ('apachelog', count of distinct records with a non-null value);
     no row when there are none. Payloads are not parsed."""

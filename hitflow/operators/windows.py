@@ -24,23 +24,6 @@ from hitflow.plans.ordered import running_max
 GRACE_MINUTES = 1435
 
 
-def assign_windows(df: DataFrame, time_col: str = "record_ts",
-                   seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Put each row in its epoch-aligned tumbling window [start, end)."""
-    if df.isStreaming:
-        return df.withColumn("window", F.window(time_col, f"{seconds} seconds"))
-    t = F.col(time_col)
-    return df.withColumn("window", F.struct(window_start(t, seconds).alias("start"),
-                                            window_end(t, seconds).alias("end")))
-
-
-def window_bounds(df: DataFrame, window_col: str = "window") -> DataFrame:
-    """Replace a window struct by its start and end in epoch milliseconds."""
-    w = F.col(window_col)
-    return df.withColumn("window_start_ms", epoch_millis(w["start"])).withColumn(
-        "window_end_ms", epoch_millis(w["end"])).drop(window_col)
-
-
 def visitor_hits(records: DataFrame) -> DataFrame:
     """Distinct hits with a client address: partition, offset, time, address."""
     return hits(records, ["record_ts", "clientip"], where=F.col("clientip").isNotNull())
@@ -53,11 +36,10 @@ def with_stream_time(visits: DataFrame, bucket_width: int = 1 << 16) -> DataFram
                        "stream_time", bucket_width)
 
 
-def mark_late(visits: DataFrame, grace_minutes: int = GRACE_MINUTES,
-              window_seconds: int = WINDOW_SECONDS, bucket_width: int = 1 << 16) -> DataFrame:
-    """Hits with stream time, window bounds and an ``is_late`` flag."""
+def flag_late(timed: DataFrame, grace_minutes: int = GRACE_MINUTES,
+              window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Add window bounds and ``is_late`` to hits that carry ``stream_time``."""
     grace_micros = grace_minutes * 60 * 1_000_000
-    timed = with_stream_time(visits, bucket_width)
     return (timed
             .withColumn("window_start", window_start(F.col("record_ts"), window_seconds))
             .withColumn("window_end", window_end(F.col("record_ts"), window_seconds))
@@ -66,6 +48,12 @@ def mark_late(visits: DataFrame, grace_minutes: int = GRACE_MINUTES,
                         <= F.unix_micros("stream_time") - F.lit(grace_micros)))
 
 
+def mark_late(visits: DataFrame, grace_minutes: int = GRACE_MINUTES,
+              window_seconds: int = WINDOW_SECONDS, bucket_width: int = 1 << 16) -> DataFrame:
+    """Hits with stream time, window bounds and an ``is_late`` flag."""
+    return flag_late(with_stream_time(visits, bucket_width), grace_minutes, window_seconds)
+
+
 def window_counts(visits: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Hits per (clientip, window), no lateness applied."""
     return (visits.groupBy(
