@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hitflow.functions.fixed_width import (
     digits_or_spaces, digits_value, field_bytes, four_byte_groups, text_field,
 )
-from hitflow.plans.repeats import first_occurrence
+from hitflow.plans.repeats import content_digest, repeated_rows
 
 MIN_LINE_BYTES = 75
 
@@ -47,6 +47,10 @@ def _with_checks(lines: DataFrame) -> DataFrame:
 def trade_records(lines: DataFrame) -> DataFrame:
     """Typed trades for lines of at least 75 bytes whose volume and price
     bytes are digits or spaces. Prices are exact DECIMAL(11,4)."""
+    return _typed_lines(lines).drop("line")
+
+
+def _typed_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     valid = _with_checks(lines).where(F.col("reason").isNull())
     time_text = text_field(line, 0, 9)
@@ -55,7 +59,7 @@ def trade_records(lines: DataFrame) -> DataFrame:
         F.lit("yyyy-MM-dd HHmmssSSS Z"))
     price = (digits_value(field_bytes(line, 39, 11)) / F.lit(10000)).cast("decimal(11,4)")
     return valid.select(
-        "source_file", "line_no",
+        "source_file", "line_no", "line",
         time_text.alias("time_text"),
         text_field(line, 9, 1, strip=True).alias("exchange"),
         text_field(line, 10, 6, strip=True).alias("symbol_root"),
@@ -82,21 +86,24 @@ def trade_rejects(lines: DataFrame) -> DataFrame:
 def trade_resend_report(lines: DataFrame) -> DataFrame:
     """Non-empty lines repeating an earlier line of the same file byte for
     byte, with the first line number holding those bytes."""
-    non_empty = lines.where(F.octet_length("line") > 0)
-    return first_occurrence(non_empty, ["source_file"], ["line"], "line_no",
-                            "first_line_no").select("source_file", "line_no", "first_line_no")
+    return repeated_rows(lines.where(F.octet_length("line") > 0), "source_file", ["line"],
+                         "line_no", "first_line_no")
 
 
-def unique_trades(lines: DataFrame) -> DataFrame:
-    """Trades without resent lines, with their trade date."""
-    resent = trade_resend_report(lines).select("source_file", "line_no")
-    kept = lines.join(resent, ["source_file", "line_no"], "left_anti")
-    return trade_records(kept).withColumn("trade_date", trade_date("source_file"))
+def unique_trades(lines: DataFrame, *columns: str) -> DataFrame:
+    """Trades without resent lines: the named columns, the file, the trade
+    date and the smallest line number. Equal lines of a file decode to equal
+    columns, so one grouping on a digest and the columns needed drops them."""
+    trades = _typed_lines(lines).select("source_file", "line_no", *columns,
+                                        content_digest("line").alias("_digest"))
+    return (trades.groupBy("source_file", "_digest", *columns)
+            .agg(F.min("line_no").alias("line_no")).drop("_digest")
+            .withColumn("trade_date", trade_date("source_file")))
 
 
 def trade_volume_by_symbol(lines: DataFrame) -> DataFrame:
     """Trades and volume per trading day and symbol."""
-    return (unique_trades(lines)
+    return (unique_trades(lines, "symbol_root", "symbol_suffix", "volume")
             .groupBy("trade_date", "symbol_root", "symbol_suffix")
             .agg(F.count(F.lit(1)).alias("trades"),
                  F.sum("volume").cast("bigint").alias("volume")))
@@ -104,7 +111,7 @@ def trade_volume_by_symbol(lines: DataFrame) -> DataFrame:
 
 def trade_vwap_by_symbol(lines: DataFrame) -> DataFrame:
     """Volume-weighted average price per trading day and symbol."""
-    per = (unique_trades(lines)
+    per = (unique_trades(lines, "symbol_root", "symbol_suffix", "volume", "price")
            .groupBy("trade_date", "symbol_root", "symbol_suffix")
            .agg(F.sum("volume").cast("bigint").alias("volume"),
                 F.sum(F.col("price") * F.col("volume")).alias("_pv")))
@@ -116,7 +123,8 @@ def trade_vwap_by_symbol(lines: DataFrame) -> DataFrame:
 
 def trade_minute_bars(lines: DataFrame) -> DataFrame:
     """One-minute open/high/low/close/volume bars per symbol."""
-    trades = unique_trades(lines).where(F.col("trade_ts").isNotNull())
+    trades = unique_trades(lines, "symbol_root", "symbol_suffix", "volume", "price",
+                           "trade_ts", "sequence_number").where(F.col("trade_ts").isNotNull())
     order = F.struct("trade_ts", "sequence_number", "source_file", "line_no")
     return (trades.groupBy("symbol_root", "symbol_suffix",
                            F.date_trunc("minute", "trade_ts").alias("minute"))
@@ -132,7 +140,8 @@ def trades_by_exchange_hour(lines: DataFrame) -> DataFrame:
     """Trades and volume per trading day, hour of time_text and exchange."""
     hour_text = F.substring("time_text", 1, 2)
     hour = F.when(hour_text.rlike(r"^([01][0-9]|2[0-3])$"), hour_text.cast("int"))
-    trades = unique_trades(lines).withColumn("hour", hour).where(F.col("hour").isNotNull())
+    trades = (unique_trades(lines, "time_text", "exchange", "volume")
+              .withColumn("hour", hour).where(F.col("hour").isNotNull()))
     return (trades.groupBy("trade_date", "hour", "exchange")
             .agg(F.count(F.lit(1)).alias("trades"),
                  F.sum("volume").cast("bigint").alias("volume")))
@@ -141,7 +150,7 @@ def trades_by_exchange_hour(lines: DataFrame) -> DataFrame:
 def receiver_trade_counts(lines: DataFrame) -> DataFrame:
     """Trades per (sender, receiver); a receiver repeated in one trade
     counts once."""
-    pairs = unique_trades(lines).select(
+    pairs = unique_trades(lines, "sender", "receivers").select(
         "sender", F.explode(F.array_distinct("receivers")).alias("receiver"))
     return pairs.groupBy("sender", "receiver").agg(F.count(F.lit(1)).alias("trades"))
 
@@ -157,7 +166,7 @@ def approx_trade_price_quantiles(lines: DataFrame, accuracy: int = 10000) -> Dat
     """Median and 95th percentile price per symbol root (rank error about
     1/accuracy of the trades), with the exact trade count."""
     q = F.percentile_approx("price", [0.5, 0.95], accuracy)
-    return (unique_trades(lines).groupBy("symbol_root")
+    return (unique_trades(lines, "symbol_root", "price").groupBy("symbol_root")
             .agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
             .select("symbol_root", "trades",
                     F.col("_q")[0].cast("decimal(11,4)").alias("p50"),
