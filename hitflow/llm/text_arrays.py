@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -98,9 +99,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Sends texts to Python ``BATCH_ROWS`` at a time from now on, unless the
-    session already uses smaller batches. Whole batches are held on both sides,
-    and Spark's default of 10,000 rows is meant for narrow ones."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
-        spark.conf.set(name, str(BATCH_ROWS))
+    """Sends texts to Python in batches of up to ``BATCH_ROWS`` rows and about
+    ``BATCH_BYTES`` from now on, unless the session already uses smaller ones.
+    Whole batches are held on both sides, and Spark's defaults are meant for
+    narrow rows."""
+    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        name = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(spark.conf.get(name).rstrip("b")) <= most:
+            spark.conf.set(name, str(most))
