@@ -8,6 +8,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from hitflow.jobs import reports, writes
 from hitflow.operators import trades
 from hitflow.sources.tables import read_table
 
@@ -180,3 +181,10 @@ def test_json_export_round_trip(odd_lines):
         for name, col in trades.EXPORT_NAMES:
             assert body[name] == t[col], name
     assert F is not None
+
+
+def test_json_export_writes_each_trade_once(spark, small_dir, tmp_path):
+    returned = sorted(r.json for r in writes.trade_json_export(spark, small_dir, str(tmp_path)).collect())
+    written = sorted(r.value for r in spark.read.text(f"{tmp_path}/json/*").collect())
+    assert written == returned
+    assert len(written) == reports.trade_records(spark, small_dir).count() > 0

@@ -34,8 +34,20 @@ def test_window_counts_all_and_bounds(spark, small_dir, records_rows):
     got = {(r.clientip, brute.utc(r.window_start), brute.utc(r.window_end)): r["count"]
            for r in reports.visitor_window_counts_all(spark, small_dir).collect()}
     assert got == dict(expected)
-    for r in reports.visitor_window_bounds(spark, small_dir).collect():
-        assert r.window_end_ms - r.window_start_ms == 300000
+    millis = lambda t: brute.micros(t) // 1000
+    expected = {(ip, millis(start), millis(end)): n
+                for (ip, start, end), n in brute.visitor_window_counts(records_rows).items()}
+    got = {(r.clientip, r.window_start_ms, r.window_end_ms): r["count"]
+           for r in reports.visitor_window_bounds(spark, small_dir).collect()}
+    assert got == expected
+
+
+def test_busy_windows_reach_the_threshold(spark, small_dir, records_rows):
+    counts = brute.visitor_window_counts(records_rows)
+    threshold = sorted(counts.values())[-5]
+    got = {(r.clientip, brute.utc(r.window_start), brute.utc(r.window_end)): r["count"]
+           for r in reports.busy_visitor_windows(spark, small_dir, threshold).collect()}
+    assert got == {key: n for key, n in counts.items() if n >= threshold}
 
 
 def test_late_record_report(spark, small_dir, records_rows):
