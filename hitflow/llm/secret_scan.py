@@ -38,8 +38,15 @@ BASE_RULES = (
     Rule("access", "", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", "", r"[0-9a-f]{32,}"),
 )
+# A key runs to its END line. If that is missing, it runs through header lines,
+# lines of base64 and a shorter last line, which may be quoted or indented.
+_KEY_TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----+END [A-Z ]*PRIVATE KEY-----"
+_KEY_GAP = r"[\s\\\"'>|#*,+-]*+"
+_KEY_LINES = (r"(?:\s*+[A-Z][A-Za-z-]*+:\x20[^\n]*+)*+"
+              rf"(?:{_KEY_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
+              rf"(?:{_KEY_GAP}[A-Za-z0-9+/=]++(?=[^\S\n]*+(?:[\n\\\"']|\z)))?+")
 RULES = BASE_RULES + (
-    Rule("private_key", "", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})"),
     Rule("github", "", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 SPANS = "array<struct<start:int,end:int,rank:int,kind:string>>"
