@@ -12,6 +12,10 @@ path. Pairs that look similar are confirmed on their full shingle sets.
 The search runs twice: first each set's nearest neighbours are confirmed and
 joined into components, then all similar pairs that still lie in different
 components. So a large group of near copies never needs all its pairs.
+
+Sets that share a whole path with more than ``WINDOW`` others are compared
+exhaustively in the second search, except within components. Blocks of such a
+node meet in cells, each a task's work, and a cell returns only confirmed links.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.llm.components import connected_components
@@ -35,6 +39,8 @@ DEPTH = 4
 WINDOW = 24
 # Four standard deviations of the estimate (96 tokens) below a similarity of 0.8.
 SLACK = 0.16
+# A block of a large node has about as many shingles at most.
+BLOCK_SHINGLES = 200_000
 
 
 def _token_factors() -> np.ndarray:
@@ -68,14 +74,19 @@ def shingle_features(docs: DataFrame, width: int) -> DataFrame:
         features, "doc_id long, n_shingles long, set_key binary, tokens binary")
 
 
-def _branches(sets: DataFrame) -> DataFrame:
-    """One row per set and tree, sorted by path within range partitions."""
-    def path(tree: int):
+def _with_paths(sets: DataFrame) -> DataFrame:
+    """One row per set and tree."""
+    def path(tree: int) -> Column:
         chosen = [tree * DEPTH + level for level in range(DEPTH)]
         return F.concat(F.lit(bytes([tree])), *[F.substring("tokens", 4 * c + 1, 4) for c in chosen])
 
-    rows = sets.select("id", "label", "n_shingles", "marks",
+    return sets.select("id", "label", "n_shingles", "marks",
                        F.explode(F.array([path(t) for t in range(TREES)])).alias("path"))
+
+
+def _branches(sets: DataFrame) -> DataFrame:
+    """One row per set and tree, sorted by path within range partitions."""
+    rows = _with_paths(sets)
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionByRange(parts, "path", "id").sortWithinPartitions("path", "id")
 
@@ -165,6 +176,83 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"))
 
 
+def _large_node_cells(sets: DataFrame) -> DataFrame:
+    """The sets of every path that more than ``WINDOW`` + 1 sets of different
+    labels share, once for each cell (path, one, two) they take part in.
+
+    A node's most frequent label fills the first blocks and the others the rest.
+    A cell is a pair of blocks that do not both have the most frequent label;
+    ``first`` tells whether a row is from block ``one``. The number of blocks
+    grows with the root of the node's size, so cells stay small.
+    """
+    rows = _with_paths(sets)
+    large = materialize(rows.groupBy("path").agg(
+        F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where((F.col("n") > WINDOW + 1) & (F.col("low") != F.col("high"))).select("path"))
+    members = materialize(rows_of_ids(rows, "path", large))
+    by_label = members.groupBy("path", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    nodes = by_label.groupBy("path").agg(
+        F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    blocks = lambda n, size: F.ceil(F.greatest(F.sqrt(n) / 4, size / BLOCK_SHINGLES)).cast("int")
+    nodes = materialize(nodes.where((F.col("n") > WINDOW + 1) & (F.col("n") > F.col("main.n"))).select(
+        "path", F.col("main.label").alias("main"), blocks(F.col("main.n"), F.col("main.size")).alias("mains"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others")))
+    in_main, dealt = F.col("label") == F.col("main"), F.xxhash64("id", "path")
+    block = F.when(in_main, F.pmod(dealt, "mains")).otherwise(F.col("mains") + F.pmod(dealt, "others")).cast("int")
+    partners = F.sequence(F.when(in_main, F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1)
+    return (members.join(nodes, "path").withColumn("block", block)
+            .select("path", "id", "label", "n_shingles", "marks", "block", F.explode(partners).alias("partner"))
+            .select("path", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("two"),
+                    (F.col("block") <= F.col("partner")).alias("first"), "id", "label", "n_shingles", "marks"))
+
+
+def large_node_links(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join all labels which any two similar sets
+    of a large node link."""
+    least = (percent / 100 - SLACK) * TOKENS
+
+    def links(cell: pa.Table) -> pa.Table:
+        ids, labels, sizes, first = (cell[c].to_numpy() for c in ("id", "label", "n_shingles", "first"))
+        marks = np.frombuffer(b"".join(cell["marks"].to_pylist()), np.uint8).reshape(-1, TOKENS)
+        single = cell["one"][0] == cell["two"][0]
+        left, right = np.flatnonzero(first), np.flatnonzero(first if single else ~first)
+        step, found = max(1, (1 << 20) // max(1, len(right))), []
+        for at in range(0, len(left), step):
+            one, two = left[at:at + step, None], right[None]
+            equal = np.zeros((one.size, two.size), np.uint8)
+            for t in range(TOKENS):
+                equal += marks[one, t] == marks[two, t]
+            alike = ((equal >= least) & (labels[one] != labels[two]) & (
+                100 * np.minimum(sizes[one], sizes[two]) >= percent * np.maximum(sizes[one], sizes[two])))
+            i, j = np.nonzero(alike & (one < two) if single else alike)
+            found.append((one[i, 0], two[0, j], equal[i, j]))
+        one, two, equal = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        asked = np.unique(np.concatenate((one, two)))
+        shingles = dict(zip(asked, (s for _, data, offsets in byte_slices(cell["text"].take(pa.array(asked)))
+                                    for s in shingle_sets(data, offsets, width))))
+        above, linked = {}, []
+
+        def top(label: int) -> int:
+            while label in above:
+                label = above[label]
+            return label
+
+        for k in np.argsort(-equal.astype(np.int64), kind="stable"):
+            a, b = top(labels[one[k]]), top(labels[two[k]])
+            if a != b:
+                x, y = shingles[one[k]], shingles[two[k]]
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                if common and 100 * common >= percent * (len(x) + len(y) - common):
+                    above[a] = b
+                    linked.append(k)
+        return pa.table({"a": pa.array(ids[one[linked]], pa.int64()), "b": pa.array(ids[two[linked]], pa.int64())})
+
+    cells = materialize(_large_node_cells(sets))
+    texts = rows_of_ids(docs.select("doc_id", "text"), "doc_id", cells.select("id"))
+    return (cells.join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .groupBy("path", "one", "two").applyInArrow(links, "a long, b long"))
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents that are linked by similar texts.
 
@@ -195,12 +283,12 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     groups = connected_components(links)
 
     near = nearest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rest = (sets.drop("label").join(near, "id")
-            .join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("label", F.coalesce("component", "id")))
-    across = (similar_neighbours(rest, percent, nearest_only=False)
+    sets = materialize(sets.drop("label").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                       .withColumn("label", F.coalesce("component", "id")))
+    across = (similar_neighbours(sets.join(near, "id"), percent, nearest_only=False)
               .join(nearest.select("a", "b"), ["a", "b"], "left_anti"))
-    more = materialize(confirmed(materialize(across), docs, width, percent))
+    more = materialize(confirmed(materialize(across), docs, width, percent)
+                       .union(large_node_links(sets, docs, width, percent)))
     if more.limit(1).count():
         groups = connected_components(links.union(more))
 
