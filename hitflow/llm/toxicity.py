@@ -22,7 +22,8 @@ SLOTS = 1 << 20
 SAMPLE_PER_LABEL = 4000
 FEATURES = 1000
 LEAST_DEVIATIONS = 5.0
-RIDGE = 1.0
+RIDGES = (3.0, 1.0, 0.3)
+FOLDS = 5
 SWAP_PENALTY = 10.0
 # Names of groups whose mention alone says nothing about toxicity.
 IDENTITY_TERMS = """american arab asian atheist bisexual black blind buddhist catholic chinese christian deaf
@@ -51,10 +52,24 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return words, np.repeat(np.arange(len(offsets) - 1), np.diff(ends))
 
 
-def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], totals: tuple[int, int]) -> tuple[np.ndarray, float]:
-    """Weights by slot and the intercept, from (label, slots, slots with groups
-    swapped or none) of each text; ``totals`` are the numbers of texts with
-    label 0 and 1 that the rows stand for."""
+def _solve(x: np.ndarray, labels: np.ndarray, scale: np.ndarray, fixed: np.ndarray,
+           weights: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, from the given weights."""
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (scale * (p - labels)) + fixed @ weights
+        bend = (x * (scale * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + fixed
+        step = np.linalg.solve(bend, slope)
+        weights = weights - step
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
+
+
+def _fits(rows: list[tuple[int, np.ndarray, np.ndarray]], scale: np.ndarray,
+          ridges: tuple[float, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The slots of the telling words and pairs, and for each ridge the
+    intercept and their weights."""
     labels = np.array([r[0] for r in rows])
     number = np.bincount(labels, minlength=2)
     seen = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(r[1] for r in rows if r[0] == y)]),
@@ -65,24 +80,52 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], totals: tuple[int, int])
     chosen = np.argsort(-strength, kind="stable")[:FEATURES]
     chosen = np.sort(chosen[strength[chosen] >= LEAST_DEVIATIONS])
 
-    def present(slots: list[np.ndarray]) -> np.ndarray:
-        return np.stack([np.isin(chosen, s) for s in slots] + [np.zeros(len(chosen), bool)]).astype(float)[:-1]
-
-    x = np.column_stack((np.ones(len(rows)), present([r[1] for r in rows])))
+    x = np.column_stack((np.ones(len(rows)), _present(chosen, [r[1] for r in rows])))
     swapped = [r for r in rows if len(r[2])]
-    moved = np.column_stack((np.zeros(len(swapped)), present([r[1] for r in swapped]) - present([r[2] for r in swapped])))
-    scale = (np.array(totals) / np.maximum(number, 1))[labels]
+    moved = np.column_stack((np.zeros(len(swapped)), _present(chosen, [r[1] for r in swapped])
+                             - _present(chosen, [r[2] for r in swapped])))
+    found, weights = [], np.zeros(x.shape[1])
+    for ridge in ridges:
+        fixed = SWAP_PENALTY * moved.T @ moved + ridge * np.diag([1e-6, *np.ones(len(chosen))])
+        weights = _solve(x, labels, scale, fixed, weights)
+        found.append(weights)
+    return chosen, found
+
+
+def _present(chosen: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
+    return np.stack([np.isin(chosen, s) for s in slots] + [np.zeros(len(chosen), bool)]).astype(float)[:-1]
+
+
+def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], totals: tuple[int, int]) -> tuple[np.ndarray, float]:
+    """Weights by slot and the intercept, from (label, slots, slots with groups
+    swapped or none) of each text; ``totals`` are the numbers of texts with
+    label 0 and 1 that the rows stand for.
+
+    The ridge is the one that predicts left-out texts best, and the scores are
+    calibrated on these predictions. Equal texts are left out together.
+    """
+    labels = np.array([r[0] for r in rows])
+    scale = (np.array(totals) / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
     scale *= len(rows) / scale.sum()
-    fixed = SWAP_PENALTY * moved.T @ moved + RIDGE * np.diag([1e-6, *np.ones(len(chosen))])
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (scale * (p - labels)) + fixed @ weights
-        bend = (x * (scale * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + fixed
-        weights -= np.linalg.solve(bend, slope)
+    fold = np.array([int(r[1].sum(dtype=np.int64)) % FOLDS for r in rows])
+    ridge, calibration = RIDGES[0], np.array([0.0, 1.0])
+    if all(len(set(labels[fold != k])) == 2 for k in range(FOLDS)):
+        left_out = np.zeros((len(RIDGES), len(rows)))
+        for k in range(FOLDS):
+            chosen, found = _fits([r for r, f in zip(rows, fold) if f != k], scale[fold != k], RIDGES)
+            x = _present(chosen, [r[1] for r, f in zip(rows, fold) if f == k])
+            left_out[:, fold == k] = [w[0] + x @ w[1:] for w in found]
+        least = np.inf
+        for tried, sums in zip(RIDGES, left_out):
+            x = np.column_stack((np.ones(len(rows)), sums))
+            line = _solve(x, labels, scale, np.diag([1e-3, 1e-3]), np.array([0.0, 0.5]))
+            loss = (scale * np.logaddexp(0, np.where(labels == 1, -1, 1) * (x @ line))).sum()
+            if loss < least:
+                least, ridge, calibration = loss, tried, line
+    chosen, (weights,) = _fits(rows, scale, (ridge,))
     by_slot = np.zeros(SLOTS, np.float32)
-    by_slot[chosen] = weights[1:]
-    return by_slot, float(weights[0])
+    by_slot[chosen] = calibration[1] * weights[1:]
+    return by_slot, float(calibration[0] + calibration[1] * weights[0])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
