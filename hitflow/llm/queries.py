@@ -3,13 +3,14 @@ one operator to its whole table and returns one row per document (or match)."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm import (byte_bpe, language_id, near_duplicates, repeated_text, resampling, secret_scan,
-                         source_mix, toxicity, vector_index, version_sketch)
+                         source_mix, toxicity, vector_codes, vector_index, version_sketch)
 from hitflow.llm.samples import labelled_sample
 from hitflow.llm.text_arrays import small_batches
 from hitflow.session import materialize
@@ -119,3 +120,20 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     or more, and a digest of the bytes that remain."""
     cut = repeated_text.without_repeats(table(spark, base_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# Tables of up to this many groups may be sent to every executor.
+MOST_BROADCAST_GROUPS = 100_000
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every finite embedding in hexadecimal, what it loses and what
+    its label loses as a whole, and a digest of the codebooks behind the codes."""
+    coded, codebooks = vector_codes.vector_codes(table(spark, base_dir, "embeddings"))
+    coded = materialize(coded)
+    by_label = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error")))
+    if by_label.count() <= MOST_BROADCAST_GROUPS:
+        by_label = F.broadcast(by_label)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
