@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitflow.llm import (byte_bpe, language_id, near_duplicates, repeated_text, resampling, secret_scan,
-                         source_mix, toxicity, vector_codes, vector_index, version_sketch)
+from hitflow.llm import (byte_bpe, language_id, near_duplicates, personal_data, repeated_text, resampling,
+                         secret_scan, source_mix, toxicity, vector_codes, vector_index, version_sketch)
 from hitflow.llm.samples import labelled_sample
 from hitflow.llm.text_arrays import small_batches
 from hitflow.session import materialize
@@ -137,3 +137,16 @@ def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans
+    found by pattern, and all spans with those of revealing words as text."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    found = personal_data.personal_data(docs).select("doc_id", "spans")
+    kinds = [k.name for k in personal_data.KINDS]
+    entities = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[number(k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(personal_data.span_text(entities), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
