@@ -8,7 +8,9 @@ sent (escapes decoded; a number becomes its JSON text).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Payload fields the jobs read, in the names the producers use.
@@ -27,13 +29,6 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Options of the payload struct, which also names the corrupt-record field.
-STRUCT_OPTIONS = dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_COLUMN)
-
-# The value, stripped of JSON white space, starts with '{' and ends with '}'.
-# Together with a clean parse this rejects arrays, scalars, literal null,
-# truncated text and trailing garbage after an object.
-_OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 _BLANK = r"^[ \t\r\n]*\z"
 
 # A decimal number written as text: optional sign, digits with an optional
@@ -41,38 +36,46 @@ _BLANK = r"^[ \t\r\n]*\z"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def parse_object(value: Column, fields: str) -> Column:
-    """Parse ``value`` into a struct of ``fields`` (DDL) and the corrupt-record
-    field, which is set unless the value is one complete JSON object.
+def _alone(value: str, wrapped: Column) -> Column:
+    """Whether ``_outer``, read from ``wrapped``, holds one object and no more."""
+    outer = F.col("_outer")
+    unforged = ~F.col(value).contains("]") | (F.size(F.from_json(wrapped, "map<string,string>", JSON_OPTIONS)) == 2)
+    return F.coalesce((F.size(outer["v"]) == 1) & (outer["end"] == 1) & outer[CORRUPT_COLUMN].isNull()
+                      & F.get(outer["v"], F.lit(0)).isNotNull() & unforged, F.lit(False))
 
-    The value is parsed as the only element of an array inside another object,
-    so text after its closing brace breaks the parse or adds an element.
-    """
-    wrapped = F.from_json(F.concat(F.lit('{"v":['), value, F.lit('],"end":1}')),
-                          f"v ARRAY<STRUCT<{fields}>>, end INT, {CORRUPT_COLUMN} STRING", STRUCT_OPTIONS)
 
-    def element(outer: Column) -> Column:
-        alone = F.coalesce((F.size(outer["v"]) == 1) & (outer["end"] == 1)
-                           & outer[CORRUPT_COLUMN].isNull() & F.get(outer["v"], F.lit(0)).isNotNull(), F.lit(False))
-        return F.when(value.isNotNull(), F.coalesce(
-            F.get(outer["v"], F.lit(0)), F.from_json(F.lit("{}"), fields)).withField(
-            CORRUPT_COLUMN, F.when(~alone, value)))
+def with_payload(df: DataFrame, fields: str, value: str = "value") -> DataFrame:
+    """Add ``payload``, a struct of the top-level ``fields`` (DDL) of the JSON
+    object in column ``value``, and ``is_object``, true (never NULL) where the
+    value is exactly one complete JSON object. ``payload`` is undefined elsewhere.
 
-    return F.transform(F.array(wrapped), element)[0]
+    The value is parsed as the only element of an array inside another object,
+    so text after its closing brace breaks the parse or adds an element. A value
+    that closes the array itself gives the outer object more members than two.
+    The parse comes out of a generator, so it is never copied into the filters
+    and columns that use it.
+    """
+    wrapped = F.concat(F.lit('{"v":['), F.col(value), F.lit('],"end":1}'))
+    options = dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_COLUMN)
+    outer = F.from_json(wrapped, f"v ARRAY<STRUCT<{fields}>>, end INT, {CORRUPT_COLUMN} STRING", options)
+    return df.select("*", F.explode(F.array(outer)).alias("_outer")).select(
+        *df.columns, _alone(value, wrapped).alias("is_object"), F.get("_outer.v", F.lit(0)).alias("payload"))
 
 
-def parse_payload(value: Column, fields=HIT_FIELDS) -> Column:
-    """Parse ``value`` into a struct of the named fields, all as text."""
-    return parse_object(value, ", ".join(f"`{name}` STRING" for name in fields))
+def objects_as_maps(df: DataFrame, value: str = "value") -> DataFrame:
+    """Rows of ``df`` whose value is exactly one complete JSON object, with
+    ``members``, a map from each name in it to the value's text."""
+    kind = "v ARRAY<MAP<STRING,STRING>>, end INT"
+    wrapped = F.concat(F.lit('{"v":['), F.col(value), F.lit('],"end":1}'))
+    outer = F.from_json(wrapped, f"{kind}, {CORRUPT_COLUMN} STRING",
+                        dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_COLUMN))
+    return df.select("*", F.explode(F.array(outer)).alias("_outer")).where(_alone(value, wrapped)).select(
+        *df.columns, F.get("_outer.v", F.lit(0)).alias("members"))
 
 
-def is_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one JSON object (never NULL)."""
-    return F.coalesce(
-        value.rlike(_OBJECT_SHAPE)
-        & parsed.isNotNull()
-        & parsed[CORRUPT_COLUMN].isNull(),
-        F.lit(False))
+def text_fields(names: Iterable[str]) -> str:
+    """DDL of payload fields read as text."""
+    return ", ".join(f"`{name}` STRING" for name in names)
 
 
 def reject_reason(value: Column) -> Column:
@@ -84,8 +87,9 @@ def reject_reason(value: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A JSON number or decimal text truncated toward zero; else NULL."""
+    number = text.try_cast("bigint")
     plain = F.regexp_extract(text, r"^([+-]?[0-9]*)[.0-9]*\z", 1)
-    return F.when(text.rlike(_DECIMAL_TEXT), F.when(
+    return F.when(number.cast("string") == text, number).when(text.rlike(_DECIMAL_TEXT), F.when(
         text.rlike("[eE]"), text.try_cast("decimal(38,18)").try_cast("bigint"))
         .when(plain.rlike("[0-9]"), plain.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")))
 

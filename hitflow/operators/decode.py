@@ -9,14 +9,14 @@ shuffle carries only the narrow columns a job needs, never whole payloads.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.functions.json_payload import (
-    CORRUPT_COLUMN, HIT_FIELDS, JSON_OPTIONS, is_object, parse_payload, reject_reason,
-    whole_number,
+    HIT_FIELDS, objects_as_maps, reject_reason, text_fields, whole_number, with_payload,
 )
 
 RECORD_KEY = ["src_partition", "src_offset"]
@@ -35,25 +35,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Every landed row with its payload fields and an ``is_hit`` flag.
 
-    The payload is parsed once per row: the parsed struct is produced by a
-    generator, so the optimizer cannot copy the parse into each filter and
-    projection that uses it.
+    ``extra`` names more payload fields, each given as text.
     """
-    parsed = records.select(
-        *[c for c in records.columns],
-        F.explode(F.array(parse_payload(F.col("value")))).alias("_p"))
+    extra = tuple(extra)
+    parsed = with_payload(records, text_fields(dict.fromkeys((*HIT_FIELDS, *extra))))
     return parsed.select(
-        *[c for c in records.columns],
-        is_object(F.col("value"), F.col("_p")).alias("is_hit"),
-        F.col("_p.timestamp").alias("log_ts"),
-        F.col("_p.clientip").alias("clientip"),
-        F.col("_p.response").alias("response_text"),
-        whole_number(F.col("_p.response")).alias("response"),
-        F.col("_p.agent").alias("agent"),
-    )
+        *records.columns, F.col("is_object").alias("is_hit"),
+        F.col("payload.timestamp").alias("log_ts"), "payload.clientip",
+        F.col("payload.response").alias("response_text"),
+        whole_number(F.col("payload.response")).alias("response"), "payload.agent",
+        *[F.col("payload").getField(name).alias(name) for name in extra])
 
 
 def hits(records: DataFrame, columns: Iterable[str] = HIT_COLUMNS,
@@ -96,6 +90,17 @@ def record_flags(records: DataFrame, columns=("clientip", "response", "log_ts",
             .distinct())
 
 
+def _text_as_sent(field: str) -> Column:
+    """The text of a payload field. The JSON reader writes numbers anew (1.50
+    becomes 1.5), so a number's text is taken from the stored value: the last
+    number behind the field's name that has the value read."""
+    read = F.col("payload").getField(field)
+    name = re.sub(r"([^A-Za-z0-9_])", r"\\\1", field)
+    sent = F.regexp_extract_all("value", F.lit(rf"(?<![\w$-]){name}[\"']?\s*:\s*(-?[0-9][0-9.eE+-]*)"), F.lit(1))
+    same = F.filter(sent, lambda n: n.try_cast("double") == read.try_cast("double"))
+    return F.when(read.rlike("^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), read)).otherwise(read)
+
+
 def hits_with_field_value(records: DataFrame, field: str = "response",
                           values: Iterable[str] = ("500", "503")) -> DataFrame:
     """Hits whose top-level ``field``, as text, is one of ``values``.
@@ -103,47 +108,9 @@ def hits_with_field_value(records: DataFrame, field: str = "response",
     The text of a JSON string is its content and of a number its JSON text;
     an absent field or JSON null never matches. Matching is exact.
     """
-    wanted = list(values)
-    parsed = records.select(
-        *RECORD_KEY, "record_ts", "value",
-        F.explode(F.array(parse_payload(F.col("value"), (field,)))).alias("_p"))
-    return (parsed.where(is_object(F.col("value"), F.col("_p"))
-                         & F.col("_p").getField(field).isin(wanted))
-            .select(*RECORD_KEY, "record_ts", "value")
-            .distinct())
-
-
-def decode_json(records: DataFrame, fields=HIT_FIELDS,
-                value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Split records into (good, rejected): good rows carry every named
-    top-level field as text (``f_<name>``); rejected rows carry the reason.
-    Works on batch and streaming DataFrames; the payload is parsed once."""
-    cols = records.columns
-    parsed = records.select(*cols, F.explode(F.array(
-        parse_payload(F.col(value), tuple(fields)))).alias("_p"))
-    ok = is_object(F.col(value), F.col("_p"))
-    good = parsed.where(ok).select(
-        *cols, *[F.col("_p").getField(f).alias(f"f_{f}") for f in fields])
-    rejected = parsed.where(~ok).select(*cols, reject_reason(F.col(value)).alias("reason"))
-    return good, rejected
-
-
-def project_fields(good: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Typed columns from decoded text fields: 'string' keeps the text,
-    'long' reads a JSON number or decimal text truncated toward zero
-    (anything else NULL). A missing field is NULL."""
-    out = []
-    for name, kind in types.items():
-        text = F.col(f"f_{name}")
-        out.append((whole_number(text) if kind == "long" else text).alias(name))
-    return good.select(*[c for c in good.columns if not c.startswith("f_")], *out)
-
-
-def filter_by_field(df: DataFrame, name: str, predicate) -> DataFrame:
-    """Rows whose column ``name`` satisfies ``predicate`` (a function from
-    Column to boolean Column); a missing (NULL) field never passes."""
-    c = F.col(name)
-    return df.where(c.isNotNull() & F.coalesce(predicate(c), F.lit(False)))
+    parsed = with_payload(records.select(*RECORD_KEY, "record_ts", "value"), text_fields([field]))
+    return (parsed.where(F.col("is_object") & _text_as_sent(field).isin(list(values)))
+            .select(*RECORD_KEY, "record_ts", "value").distinct())
 
 
 def payload_field_profile(records: DataFrame) -> DataFrame:
@@ -156,17 +123,10 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
     name's last value and absorbs landed copies, on narrow rows; payloads
     are never shuffled.
     """
-    parsed = F.from_json("value", "map<string,string>", JSON_OPTIONS)
-    members = (decode(records).where(F.col("is_hit"))
-               .select(*RECORD_KEY, F.posexplode(parsed).alias("pos", "field", "text")))
+    members = objects_as_maps(records.select(*RECORD_KEY, "value")).select(
+        *RECORD_KEY, F.posexplode("members").alias("pos", "field", "text"))
     per_hit = members.groupBy(*RECORD_KEY, "field").agg(
         F.max_by(F.col("text").isNull(), "pos").alias("is_null"))
     return per_hit.groupBy("field").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(F.col("is_null"), 1)).alias("nulls"))
-
-
-__all__ = ["CORRUPT_COLUMN", "HIT_FIELDS", "RECORD_KEY", "HIT_COLUMNS", "decode", "hits",
-           "weblog_hits", "weblog_rejects", "record_flags", "distinct_records",
-           "hits_with_field_value", "payload_field_profile",
-           "decode_json", "project_fields", "filter_by_field"]

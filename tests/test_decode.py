@@ -100,10 +100,17 @@ def test_full_table_matches_reference(spark, small_dir, records_rows):
 def test_hits_with_field_value(records_df):
     rows = odd_rows() + [(1, 0, T0, None, '{"response":"503"}'),
                          (1, 1, T0, None, '{"response":500.0}'),
-                         (1, 2, T0, None, '{"other":"500"}')]
+                         (1, 2, T0, None, '{"other":"500"}'),
+                         (1, 3, T0, None, '{"a":{"response":1.50},"response" : 1.50}'),
+                         (1, 4, T0, None, "{response:2E2,'bytes':-0}")]
     got = sorted((r.src_partition, r.src_offset)
                  for r in decode.hits_with_field_value(records_df(rows)).collect())
     assert got == [(0, 6), (1, 0)]
+    for field, text, offset in (("response", "1.50", 3), ("response", "2E2", 4), ("bytes", "-0", 4),
+                                ("response", "500.0", 1)):
+        found = decode.hits_with_field_value(records_df(rows), field, [text]).collect()
+        assert [(r.src_partition, r.src_offset) for r in found] == [(1, offset)]
+    assert not decode.hits_with_field_value(records_df(rows), "response", ["1.5", "200.0"]).collect()
     by_agent = decode.hits_with_field_value(records_df(rows), "agent", ["a"]).collect()
     assert [r.src_offset for r in by_agent] == [0]
 

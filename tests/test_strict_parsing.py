@@ -4,7 +4,7 @@ fractions close to the next number, patterns with a dollar sign."""
 import pytest
 from pyspark.sql import functions as F
 
-from hitflow.functions.json_payload import is_object, parse_payload, whole_number
+from hitflow.functions.json_payload import text_fields, whole_number, with_payload
 from hitflow.functions.times import parse_event_time
 from hitflow.operators.agents import _sql_literal
 from hitflow.operators.trades import trade_records
@@ -20,6 +20,13 @@ VALUES = {
     '{"response":1},{"response":2}': False,
     '{"response":1}]}{"v":[{"response":2}': False,
     '[{"response":1}]': False,
+    '{"response":200}],"end":1,"v":[{"response":404}': False,
+    '{"response":200}],"x":[{"response":404}': False,
+    '{"response":[200]}': True,
+    '{"response":1},': False,
+    "5": False,
+    '"{}"': False,
+    "{} # comment": False,
     "null": False,
     "": False,
     None: False,
@@ -27,9 +34,8 @@ VALUES = {
 
 
 def test_only_one_complete_object_is_a_hit(spark):
-    rows = spark.createDataFrame([(v,) for v in VALUES], "value string").select(
-        "value", F.explode(F.array(parse_payload(F.col("value")))).alias("p"))
-    got = rows.select("value", is_object(F.col("value"), F.col("p"))).collect()
+    rows = with_payload(spark.createDataFrame([(v,) for v in VALUES], "value string"), text_fields(["response"]))
+    got = rows.select("value", "is_object").collect()
     assert {v: ok for v, ok in got} == VALUES
 
 
