@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitflow.operators import (
-    agents, changelog, counts, decode, documents, index_audit, offsets, sessions, trades,
-    windows,
+    agents, changelog, counts, decode, documents, index_audit, offsets, pages, sessions,
+    trades, windows,
 )
 from hitflow.sources.tables import read_table
 
@@ -191,6 +191,20 @@ def agent_rule_check(spark, base_dir):
     return agents.agent_rule_check(_rules(spark, base_dir))
 
 
+# Pages
+
+def page_traffic_daily(spark, base_dir):
+    return pages.page_traffic_daily(_records(spark, base_dir))
+
+
+def broken_link_report(spark, base_dir):
+    return pages.broken_link_report(_records(spark, base_dir))
+
+
+def page_transitions(spark, base_dir):
+    return sessions.page_transitions(_records(spark, base_dir))
+
+
 # Documents and index writes
 
 def visitor_doc_reconcile(spark, base_dir):

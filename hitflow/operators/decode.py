@@ -54,11 +54,13 @@ def hits(records: DataFrame, columns: Iterable[str] = HIT_COLUMNS,
          where: Column | None = None, dedupe: bool = True) -> DataFrame:
     """Hits (records holding one JSON object) with the given columns.
 
+    Columns beyond the decoded ones are payload fields, given as text.
     ``where`` filters hits before deduplication; as the copies of a record
     are identical this equals filtering afterwards, with a smaller shuffle.
     """
     cols = list(dict.fromkeys([*RECORD_KEY, *columns]))
-    out = decode(records).where(F.col("is_hit"))
+    known = {*records.columns, *HIT_COLUMNS, "response_text"}
+    out = decode(records, [c for c in cols if c not in known]).where(F.col("is_hit"))
     if where is not None:
         out = out.where(where)
     out = out.select(*cols)
