@@ -223,6 +223,11 @@ def failed_index_writes(spark, base_dir):
     return index_audit.failed_index_writes(_responses(spark, base_dir))
 
 
+def index_write_latency(spark, base_dir):
+    return index_audit.index_write_latency(
+        _records(spark, base_dir), read_table(spark, base_dir, "index_requests"), _responses(spark, base_dir))
+
+
 # Topic positions
 
 def offset_gap_report(spark, base_dir):

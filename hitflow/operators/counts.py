@@ -32,12 +32,6 @@ def response_counts(records: DataFrame) -> DataFrame:
     """Hits per status text, counting hits with a status and a payload time."""
     counted = hits(records, ["response", "log_ts"],
                    where=F.col("response").isNotNull() & F.col("log_ts").isNotNull())
-    return response_counts_of_hits(counted)
-
-
-def response_counts_of_hits(decoded_hits: DataFrame) -> DataFrame:
-    """Status counts from distinct hits with ``response`` and ``log_ts``."""
-    counted = decoded_hits.where(F.col("response").isNotNull() & F.col("log_ts").isNotNull())
     return counted.groupBy(status_text(F.col("response")).alias("response")).agg(
         F.count(F.lit(1)).alias("count"))
 

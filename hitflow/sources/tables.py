@@ -27,6 +27,8 @@ INDEX_RESPONSES_SCHEMA = (
     "doc_id STRING, op_result STRING, doc_version BIGINT, shards_total INT, "
     "shards_successful INT, shards_failed INT, failure_reason STRING")
 
+INDEX_REQUESTS_SCHEMA = "request_id BIGINT, doc_index STRING, src_partition INT, src_offset BIGINT"
+
 OFFSET_COMMITS_SCHEMA = (
     "app_id STRING, src_partition INT, committed_offset BIGINT, "
     "commit_ts TIMESTAMP, commit_meta STRING")
@@ -37,6 +39,7 @@ SCHEMAS = {
     "trade_lines": TRADE_LINES_SCHEMA,
     "visitor_docs": VISITOR_DOCS_SCHEMA,
     "index_responses": INDEX_RESPONSES_SCHEMA,
+    "index_requests": INDEX_REQUESTS_SCHEMA,
     "offset_commits": OFFSET_COMMITS_SCHEMA,
 }
 

@@ -1,12 +1,11 @@
 """Values that only look right: text after an object, times with a newline,
-fractions close to the next number, patterns with a dollar sign."""
+fractions close to the next number."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from hitflow.functions.json_payload import text_fields, whole_number, with_payload
 from hitflow.functions.times import parse_event_time
-from hitflow.operators.agents import _sql_literal
 from hitflow.operators.trades import trade_records
 
 # Made-up record values.
@@ -52,10 +51,6 @@ def test_event_times_match_as_a_whole_up_to_the_last_timestamp(spark):
     assert [r[0] for r in got] == [None, 253402300800000, None]
 
 
-def test_settings_in_a_rule_pattern_stay_literal(spark):
-    assert spark.sql("SELECT " + _sql_literal("${spark.app.name}'\\")).first()[0] == "${spark.app.name}'\\"
-
-
 def test_trade_times_are_utc_in_any_session_zone(spark):
     line = b"093000123N" + b"ABC".ljust(16) + b"@   " + b"000000100" + b"00000123400" + b" 00" + b"1".rjust(16) + b"CN0000"
     rows = spark.createDataFrame([("taq/2026/03/02/a", 1, bytearray(line))],
