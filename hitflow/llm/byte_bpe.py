@@ -6,7 +6,7 @@ out as one linked list of tokens. Pairs wait in one bucket per rank, a two-level
 bitmap finds the lowest filled bucket, and its positions are merged together;
 entries whose pair has changed since are skipped. The work follows the number of
 bytes, also when a pre-token has no white space for megabytes. Pre-tokens recur,
-so each task keeps the ids of those it has seen.
+so each task keeps the ids of those it has seen, and drops them at its end.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hitflow.llm.task_memory import returns_memory
+
 # The split pattern that belongs to the rank files of this vocabulary family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PIECES = 100_000
@@ -185,9 +187,7 @@ def encoded(text: Column, rank_file: str) -> Column:
     with open(rank_file, "rb") as file:
         content = file.read()
 
-    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
-    def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(content)
+    def encode_batch(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
         parts, waiting, characters = [], [], 0
         for row, value in enumerate(texts, 1):
             waiting.append(value.as_py() or "")
@@ -203,4 +203,14 @@ def encoded(text: Column, rank_file: str) -> Column:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
             [("ids", pa.list_(pa.int32())), ("decoded", pa.binary())]))
 
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    @returns_memory
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(content)
+        try:
+            for texts in batches:
+                yield encode_batch(vocabulary, texts)
+        finally:
+            vocabulary.forget()
+
     return encode(text)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.llm.samples import labelled_sample
+from hitflow.llm.task_memory import returns_memory
 from hitflow.llm.text_arrays import byte_slices
 
 SLOTS = 1 << 16
@@ -72,6 +73,7 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     at most ``SLOTS`` slot numbers a text. Without labelled texts no language
     is known."""
 
+    @returns_memory
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.flatnonzero(r).astype(np.int32) for b in presence_blocks(batch.column(1)) for r in b]
@@ -95,8 +97,7 @@ def predicted_language(text: Column, model: tuple[list[str], np.ndarray]) -> Col
     if not names:
         return unknown
 
-    @F.arrow_udf("struct<lang:string,score:double>")
-    def score(texts: pa.Array) -> pa.Array:
+    def scored(texts: pa.Array) -> pa.Array:
         best, value = [np.zeros(0, int)], [np.zeros(0)]
         for block in presence_blocks(texts):
             out = block @ matrix / np.sqrt(np.maximum(1, block.sum(axis=1)))[:, None]
@@ -106,4 +107,9 @@ def predicted_language(text: Column, model: tuple[list[str], np.ndarray]) -> Col
             [pa.array(names, pa.string()).take(pa.array(np.concatenate(best))),
              pa.array(np.concatenate(value).astype(float))], ["lang", "score"])
 
+    @F.arrow_udf("struct<lang:string,score:double>")
+    @returns_memory
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(scored, batches)
+
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), score(text)).otherwise(unknown)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from hitflow.llm.components import connected_components
 from hitflow.llm.id_filter import rows_of_ids
+from hitflow.llm.task_memory import returns_memory
 from hitflow.llm.text_arrays import byte_slices, shingle_sets
 from hitflow.session import materialize
 
@@ -51,6 +52,7 @@ def shingle_features(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, tokens) of each row; set_key is a digest
     of the whole shingle set, tokens are 4-byte minwise values."""
 
+    @returns_memory
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _token_factors()
         for batch in batches:
@@ -99,6 +101,7 @@ def similar_neighbours(sets: DataFrame, percent: int, nearest_only: bool) -> Dat
     """
     least = (percent / 100 - SLACK) * TOKENS
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
@@ -158,6 +161,7 @@ def _closest(pairs: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach ``percent`` % similarity."""
 
+    @returns_memory
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, sides = np.zeros(batch.num_rows, bool), []

@@ -102,17 +102,15 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of a version whose last half comes
     from the next document, and how alike they are to the document's own."""
-    pairs = version_sketch.spliced_versions(table(spark, base_dir, "documents"))
-    sketch = version_sketch.sketch
-    pairs = pairs.withColumn("edited_sample", version_sketch.sentence_sample(F.col("edited"))).select(
-        "doc_id", "text", "edited", sketch(F.col("sample")).alias("own"),
-        sketch(F.col("edited_sample")).alias("changed"), sketch(F.col("next_sample")).alias("next"))
+    pairs = version_sketch.spliced_versions(table(spark, base_dir, "documents")).withColumn(
+        "edited_digests", version_sketch.sentence_digests(F.col("edited")))
+    own, edited = F.col("digests"), F.col("edited_digests")
     return pairs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        version_sketch.fingerprint(F.col("own")).alias("fingerprint"),
-        version_sketch.fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        version_sketch.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        version_sketch.likeness(F.col("own"), F.col("next")).alias("near_next"))
+        version_sketch.fingerprint(own).alias("fingerprint"),
+        version_sketch.fingerprint(edited).alias("edited_fingerprint"),
+        version_sketch.likeness(own, edited).alias("near_edited"),
+        version_sketch.likeness(own, F.col("next_digests")).alias("near_next"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Document fingerprints that tell how much two versions have in common.
 
-A text is cut into paragraphs' sentences, and their digests are put into an
-invertible Bloom lookup table: each digest is XORed into one cell of each of
-three tables. Two versions' cells are XORed, which cancels what they share, and
+A text is cut into sentences, and the digests of all of them are put into an
+invertible Bloom lookup table: each digest is XORed into one cell of each of three
+rows of cells. Two versions' cells are XORed, which cancels what they share, and
 peeling recovers the digests that differ: a cell that holds a single digest is
 known by the check bits in it, and taking that digest out of its other cells
-uncovers more. If cells are left over, larger tables are tried.
+uncovers more. If cells are left over, a larger table is tried.
 
-Long texts are sampled by digest to at most about ``SAMPLED`` sentences, so
-a fingerprint has a bounded size whatever the text's length.
+To compare two texts, each gets as many small tables as it needs, and a digest goes
+to one of them by its hash. Time then follows the number of sentences. The printed
+fingerprint is one table over all sentences, so it has the same size for all texts.
 """
 
 from __future__ import annotations
@@ -16,115 +17,109 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitflow.llm.spans import named
 from hitflow.session import materialize
 
 SENTENCE = r"[^.!?\n]{1,160}[.!?\n\x20]*|[.!?\n]+"
-SAMPLED = 16
-TABLES = 3
-WIDTHS = (16, 48, 160)
-ROUNDS = 16
-CHECK_BITS = 12
+ROWS = 3
+# Digests of one text for each small table, and the cells in a row of it: each
+# width is tried where the one before leaves cells over.
+PER_TABLE = 8
+WIDTHS = (12, 48, 192)
+ROUNDS = 8
+CHECK_BITS = 24
+SLOT_BITS = 13
+DIGESTS = "array<bigint>"
 
 
 def _check(key: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(key, CHECK_BITS)).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
 
 
-def _slot(key: Column, table: int, width: int) -> Column:
-    return F.shiftrightunsigned(key, CHECK_BITS + 16 * table).bitwiseAND(F.lit(65535)) % width
+def _slot(key: Column, row: int, width: int) -> Column:
+    return F.shiftrightunsigned(key, CHECK_BITS + SLOT_BITS * row).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) % width + row * width
 
 
-def _at_level(digests: Column, level: Column) -> Column:
-    return F.filter(digests, lambda d: F.pmod(F.xxhash64(d), F.pow(F.lit(2), level).cast("long")) == 0)
-
-
-def sentence_sample(text: Column) -> Column:
-    """A struct (level, digests): the digests of a text's distinct sentences,
-    of which about one in 2 ** level is kept."""
+def sentence_digests(text: Column) -> Column:
+    """The sorted digests of a text's distinct sentences."""
     def digest(sentence: Column) -> Column:
-        raw = F.xxhash64(sentence)
-        return raw.bitwiseAND(F.lit(-(1 << CHECK_BITS))).bitwiseOR(_check(raw))
-
-    digests = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)), digest))
+        return named(F.xxhash64(sentence), lambda raw: raw.bitwiseAND(F.lit(-(1 << CHECK_BITS))).bitwiseOR(_check(raw)))
 
-    def sample(all_: Column) -> Column:
-        level = F.greatest(F.lit(0), F.ceil(F.log2(F.size(all_) / SAMPLED))).cast("int")
-        level = F.when(F.size(all_) > SAMPLED, level).otherwise(0)
-        return F.struct(level.alias("level"), _at_level(all_, level).alias("digests"))
-
-    # A one-element transform names the digests once, so they are computed once.
-    return F.transform(F.array(digests), sample)[0]
+    return F.array_sort(F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)), digest)))
 
 
 def cells(digests: Column, width: int) -> Column:
-    """The lookup table: TABLES times ``width`` XORs of digests."""
-    def table(t: int) -> Column:
-        slots = F.transform(digests, lambda d: _slot(d, t, width))
-        keyed = F.arrays_zip(slots.alias("slot"), digests.alias("key"))
-        return F.transform(F.array(keyed), lambda pairs: F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)),
+    """The lookup table: ROWS times ``width`` XORs of digests."""
+    def row(number: int) -> Column:
+        keyed = F.transform(digests, lambda d: F.struct(_slot(d, number, width).alias("slot"), d.alias("key")))
+        return named(keyed, lambda pairs: F.transform(
+            F.sequence(F.lit(number * width), F.lit((number + 1) * width - 1)),
             lambda i: F.aggregate(pairs, F.lit(0).cast("long"), lambda x, d: F.when(
-                d["slot"] == i, x.bitwiseXOR(d["key"])).otherwise(x))))[0]
+                d["slot"] == i, x.bitwiseXOR(d["key"])).otherwise(x))))
 
-    return F.concat(*[table(t) for t in range(TABLES)])
+    return F.concat(*[row(number) for number in range(ROWS)])
 
 
 def _apart(one: Column, two: Column) -> Column:
     return F.zip_with(one, two, lambda a, b: a.bitwiseXOR(b))
 
 
-def differing(one: Column, two: Column, width: int) -> Column:
-    """How many digests are in just one of two tables of cells, by peeling
-    their difference; null if that leaves cells over."""
+def peeled(difference: Column, width: int) -> Column:
+    """The digests that are in just one of two tables, from their difference;
+    null if that leaves cells over."""
     own_slot = lambda key, i: F.when(i < width, _slot(key, 0, width)).when(
-        i < 2 * width, _slot(key, 1, width) + width).otherwise(_slot(key, 2, width) + 2 * width)
+        i < 2 * width, _slot(key, 1, width)).otherwise(_slot(key, 2, width))
+    left_over = lambda state: F.exists(state["cells"], lambda c: c != 0)
 
     def peel(state: Column, _: Column) -> Column:
         single = F.array_distinct(F.filter(state["cells"], lambda c, i: (c != 0) & (
             c.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)) == _check(c)) & (own_slot(c, i) == i)))
+        without = lambda keys: F.struct(_apart(state["cells"], cells(keys, width)).alias("cells"),
+                                        F.concat(state["found"], keys).alias("found"))
+        return F.when(left_over(state), named(single, without)).otherwise(state)
 
-        def without(keys: Column) -> Column:
-            return F.struct(_apart(state["cells"], cells(keys, width)).alias("cells"),
-                            (state["found"] + F.size(keys)).alias("found"))
+    start = F.struct(difference.alias("cells"), F.array().cast(DIGESTS).alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(~left_over(s), s["found"]))
 
-        return F.when(F.exists(state["cells"], lambda c: c != 0),
-                      F.transform(F.array(single), without)[0]).otherwise(state)
 
-    start = F.struct(_apart(one, two).alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(
-        ~F.exists(s["cells"], lambda c: c != 0), s["found"]))
+def _in_tables(digests: Column, tables: Column) -> Column:
+    """The digests of each small table. They are dealt out in two steps, each
+    over about the root of the number of tables."""
+    def dealt(shape: Column) -> Column:
+        place = lambda d: F.pmod(F.xxhash64(d), tables)
+        groups = F.transform(F.sequence(F.lit(0), shape - 1), lambda i: F.filter(
+            digests, lambda d: F.floor(place(d) / shape) == i))
+        return F.flatten(F.transform(groups, lambda group: F.transform(
+            F.sequence(F.lit(0), shape - 1), lambda j: F.filter(group, lambda d: place(d) % shape == j))))
 
+    return named(F.ceil(F.sqrt(tables)).cast("int"), dealt)
 
-def sketch(sample: Column) -> Column:
-    """A sentence sample with its smallest table of ``cells``."""
-    return F.struct(sample["level"].alias("level"), sample["digests"].alias("digests"),
-                    cells(sample["digests"], WIDTHS[0]).alias("cells"))
 
+def differing(one: Column, two: Column) -> Column:
+    """The digests of sentences that are in just one of two texts, recovered from
+    their tables. Should the widest table fail, the digests are compared as they are."""
+    def of_table(a: Column, b: Column) -> Column:
+        recovered = [peeled(_apart(cells(a, width), cells(b, width)), width) for width in WIDTHS]
+        return F.coalesce(*recovered, F.concat(F.array_except(a, b), F.array_except(b, a)))
 
-def fingerprint(sketch_: Column) -> Column:
-    """The level and the cells of a sketch as text."""
-    return F.concat_ws(":", sketch_["level"], F.array_join(F.transform(sketch_["cells"], F.hex), ","))
+    tables = F.ceil(F.greatest(F.size(one), F.size(two), F.lit(1)) / PER_TABLE).cast("int")
+    return named(tables, lambda n: F.flatten(F.zip_with(_in_tables(one, n), _in_tables(two, n), of_table)))
 
 
-def likeness(one: Column, two: Column) -> Column:
-    """The share of sentences, 0 to 1, that two sketches have in common, at the
-    coarser of their levels. 1 if neither has any; 0 if no table can be peeled."""
-    level = F.greatest(one["level"], two["level"])
-    at_level = lambda s: F.when(s["level"] == level, s["digests"]).otherwise(_at_level(s["digests"], level))
-    both = F.struct(at_level(one).alias("a"), at_level(two).alias("b"))
+def fingerprint(digests: Column) -> Column:
+    """One table over all digests of a text, as text."""
+    return F.array_join(F.transform(cells(digests, PER_TABLE), F.hex), ",")
 
-    def compare(s: Column) -> Column:
-        total = F.size(s["a"]) + F.size(s["b"])
-        table = lambda own, side, width: cells(s[side], width) if width > WIDTHS[0] else F.when(
-            own["level"] == level, own["cells"]).otherwise(cells(s[side], width))
-        apart = F.coalesce(*[differing(table(one, "a", w), table(two, "b", w), w) for w in WIDTHS], total)
-        return F.when(total == 0, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / total))
 
-    return F.transform(F.array(both), compare)[0]
+def likeness(one: Column, two: Column) -> Column:
+    """The share of their sentences, 0 to 1, that two texts have in common; 1 if
+    neither has any."""
+    total = F.size(one) + F.size(two)
+    return F.when(total == 0, 1.0).otherwise(1 - F.size(differing(one, two)) / total)
 
 
 def spliced_versions(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, text, edited, sample, next_sample), one per row of
+    """Rows (doc_id, text, edited, digests, next_digests), one per row of
     ``docs`` (doc_id, text). ``edited`` has the last half of the text, rounded
     down, replaced by as many characters from the start of the next document in
     order of doc_id (the first, after the last), or by all of it.
@@ -156,8 +151,8 @@ def spliced_versions(docs: DataFrame) -> DataFrame:
     heads = texts.join(asks, ["key", "key2"])
     heads = heads.select(F.col("to").alias("key"), F.col("to2").alias("key2"), "doc_id",
                          F.expr("substring(text, 1, cast(want as int))").alias("head"),
-                         sentence_sample(F.col("text")).alias("next_sample")).dropDuplicates(["key", "key2"])
+                         sentence_digests(F.col("text")).alias("next_digests")).dropDuplicates(["key", "key2"])
     kept = F.expr("substring(text, 1, length(text) - cast(length(text) div 2 as int))")
     return texts.join(heads, ["key", "key2"]).select(
         "doc_id", "text", F.concat(kept, "head").alias("edited"),
-        sentence_sample(F.col("text")).alias("sample"), "next_sample")
+        sentence_digests(F.col("text")).alias("digests"), "next_digests")
