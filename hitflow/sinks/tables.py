@@ -27,7 +27,8 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> str:
     return version
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def folders_of(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
@@ -36,7 +37,7 @@ def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 def latest_version(spark: SparkSession, path: str) -> str:
     """Folder of the newest version of the table at ``path``."""
-    names = _folders(spark, path, "version=")
+    names = [name for name in folders_of(spark, path, "version=") if table_exists(spark, f"{path}/{name}/_SUCCESS")]
     if not names:
         raise FileNotFoundError(f"no table version under {path}")
     return f"{path.rstrip('/')}/{max(names)}"
@@ -88,9 +89,9 @@ def read_days(spark: SparkSession, path: str, first: str | None = None, last: st
     """The table written by :func:`write_days`: for each day its newest version.
     Only the folders of the days from ``first`` to ``last`` (as text) are read."""
     newest = {}
-    for version in sorted(_folders(spark, path, "version=")):
+    for version in sorted(folders_of(spark, path, "version=")):
         if table_exists(spark, f"{path}/{version}/_SUCCESS"):
-            newest |= {name: f"{path}/{version}/{name}" for name in _folders(spark, f"{path}/{version}", f"{day}=")}
+            newest |= {name: f"{path}/{version}/{name}" for name in folders_of(spark, f"{path}/{version}", f"{day}=")}
     wanted = {name: folder for name, folder in newest.items()
               if (first or "") <= name.partition("=")[2] and (last is None or name.partition("=")[2] <= last)}
     if not newest:
