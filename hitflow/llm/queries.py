@@ -13,7 +13,7 @@ from hitflow.llm import (byte_bpe, language_id, near_duplicates, personal_data,
                          secret_scan, source_mix, toxicity, vector_codes, vector_index, version_sketch)
 from hitflow.llm.samples import labelled_sample
 from hitflow.llm.text_arrays import small_batches
-from hitflow.session import materialize
+from hitflow.session import materialize, new_run_dir
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,11 +25,12 @@ def _share(doc_id: str, parts: int):
     return F.crc32(F.col(doc_id).cast("string")) % parts
 
 
-def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+def document_secrets(spark: SparkSession, base_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Secrets in every document: counts by base rule, a digest of the base
-    spans and all spans as text."""
+    spans and all spans as text. With the ``ledger_dir`` of an earlier run, only
+    contents and rules that it lacks are scanned; by default a new one is kept."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    ledger = materialize(secret_scan.scan_unseen(docs))
+    ledger = secret_scan.scan_into(docs, ledger_dir or new_run_dir(spark, "secret_ledger"))
     found = secret_scan.findings(docs, ledger)
     base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))
     number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")

@@ -2,7 +2,7 @@
 
 Every version of a text is named by the SHA-256 of its content. The ledger has
 a row per content and scan with the rules that were applied and the spans they
-found. A scan looks only at contents and rule versions that the ledger lacks,
+found, each with the version of its rule. A scan looks only at contents and rule versions that the ledger lacks,
 once per content however many paths hold it, and findings are joined back to
 all paths.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.llm.id_filter import rows_of_ids
+from hitflow.llm.spans import match_spans
 from hitflow.session import materialize
+from hitflow.sinks.tables import table_exists
 
 
 class Rule(NamedTuple):
@@ -49,27 +51,18 @@ RULES = BASE_RULES + (
     Rule("private_key", "", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})"),
     Rule("github", "", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
-SPANS = "array<struct<start:int,end:int,rank:int,kind:string>>"
+SPANS = "array<struct<start:int,end:int,rank:int,kind:string,rule:string>>"
 
 
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
-    """All spans of one rule: character positions from 0, end exclusive. Each
-    match is read together with the gap before it, so lengths add up to
-    positions."""
-    pattern = F.lit(rf"(?s)\G(.*?){rule.head}({rule.value})")
-    lengths = lambda group: F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.length)
-    matches = F.arrays_zip(lengths(0).alias("all"), lengths(1).alias("gap"), lengths(2).alias("value"))
-
-    def add(state: Column, match: Column) -> Column:
-        span = F.struct((state["at"] + match["gap"]).alias("start"), (state["at"] + match["all"]).alias("end"),
-                        F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"))
-        return F.struct((state["at"] + match["all"]).alias("at"),
-                        F.when(match["value"] >= rule.least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    none = F.array().cast(SPANS)
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(rule.head + rule.value), found).otherwise(none)
+    """All spans of one rule: character positions from 0, end exclusive."""
+    pattern = F.lit(rf"{rule.head}({rule.value})")
+    long_enough = lambda m: F.length(F.regexp_extract(m["value"], rf"{rule.head}({rule.value})", 1)) >= rule.least
+    found = match_spans(text, pattern)
+    found = F.filter(found, long_enough) if rule.least > 1 else found
+    spans = F.transform(found, lambda m: F.struct(m["start"], m["end"], F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
+                                                  F.lit(rule.version).alias("rule")))
+    return F.when(text.rlike(rule.head + rule.value), spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def with_content_id(versions: DataFrame) -> DataFrame:
@@ -83,8 +76,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None,
     ``versions`` (column text) that ``ledger`` has not seen under all rules.
 
     Spans are sorted by start, then by the rule's place in ``rules``. Texts
-    without findings get a row with no spans. Time grows with the square of the
-    number of findings in a single text, which matters beyond some 10,000.
+    without findings get a row with no spans.
     """
     versions = with_content_id(versions.select("text"))
     seen = F.array().cast("array<string>")
@@ -109,11 +101,22 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None,
         F.array_sort(F.concat(*found)).alias("spans"))
 
 
-def findings(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``versions`` with the column ``spans``: everything the ledger knows
-    about their content, an empty array where nothing was found."""
-    known = ledger.where("size(spans) > 0").groupBy("content_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+def scan_into(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger stored in ``folder`` lacks, add it there, and return
+    the whole ledger. An empty or missing folder starts a new one."""
+    spark = versions.sparkSession
+    known = spark.read.parquet(folder) if table_exists(spark, folder) else None
+    scan_unseen(versions, known, rules).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``versions`` with the column ``spans``: what the ledger knows about their
+    content by the present version of each of ``rules``, an empty array where
+    nothing was found. Findings of other versions of a rule don't count."""
+    present = F.filter("spans", lambda s: s["rule"].isin([r.version for r in rules]))
+    known = (ledger.select("content_id", present.alias("spans")).where("size(spans) > 0").groupBy("content_id")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
     columns = [c for c in versions.columns if c not in ("content_id", "spans")]
     return (with_content_id(versions).join(materialize(known), "content_id", "left")
             .select(*columns, F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
