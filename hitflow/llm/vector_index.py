@@ -3,8 +3,8 @@
 Vectors are dealt into shards of about ``SHARD_ROWS`` by a hash of their id.
 Each shard holds its distinct vectors in layers, each with a fraction of the one
 below, and stores every node's neighbours in flat arrays. Candidates for
-neighbours come from the shard's distance matrix; of these, a node keeps those
-that are nearer to it than to one already kept. A search walks down the layers
+neighbours come from distances within the shard, computed a block of nodes at a
+time; of these, a node keeps those that are nearer to it than to one already kept. A search walks down the layers
 and widens at the lowest. Every query block meets every shard, and the shards'
 nearest are merged.
 """
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from hitflow.session import materialize
 
-SHARD_ROWS = 1500
+SHARD_ROWS = 16_000
+BLOCK_NODES = 500
 QUERY_BLOCK = 2000
 LINKS = 16
 CANDIDATES = 48
@@ -33,24 +34,33 @@ def _distances(vectors: np.ndarray, to: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors - to).sum(axis=1))
 
 
-def _neighbours(vectors: np.ndarray) -> np.ndarray:
-    """Up to 2 * ``LINKS`` neighbours of each node, -1 where there are fewer."""
-    size = len(vectors)
-    square = np.square(vectors).sum(axis=1)
-    apart = np.maximum(square[:, None] + square - 2 * vectors @ vectors.T, 0).astype(np.float32)
-    np.fill_diagonal(apart, np.inf)
-    width = min(CANDIDATES, size - 1)
-    near = np.argsort(apart, axis=1, kind="stable")[:, :width]
+def _kept_candidates(vectors: np.ndarray, square: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """For a block of nodes from ``start`` on: pairs (node, neighbour)."""
+    stop, width = min(start + BLOCK_NODES, len(vectors)), min(CANDIDATES, len(vectors) - 1)
+    apart = np.maximum(square[start:stop, None] + square - 2 * vectors[start:stop] @ vectors.T, 0).astype(np.float32)
+    apart[np.arange(stop - start), np.arange(start, stop)] = np.inf
+    near = np.argpartition(apart, width - 1, axis=1)[:, :width] if width else np.zeros((stop - start, 0), int)
+    order = np.lexsort((near, np.take_along_axis(apart, near, axis=1)))
+    near = np.take_along_axis(near, order, axis=1)
     reach = np.take_along_axis(apart, near, axis=1)
+    found = vectors[near]
+    between = np.maximum(square[near][:, :, None] + square[near][:, None] - 2 * found @ found.transpose(0, 2, 1), 0)
     kept = np.zeros(near.shape, bool)
     for c in range(width):
-        hidden = (kept[:, :c] & (apart[near[:, :c], near[:, c:c + 1]] < reach[:, c:c + 1])).any(axis=1)
+        hidden = (kept[:, :c] & (between[:, :c, c] < reach[:, c:c + 1])).any(axis=1)
         kept[:, c] = ~hidden & (kept.sum(axis=1) < LINKS)
     kept[:, :LINKS // 2] = True
     of, slot = np.nonzero(kept)
-    links = np.unique(np.concatenate((of * size + near[of, slot], near[of, slot] * size + of)))
+    return of + start, near[of, slot]
+
+
+def _neighbours(vectors: np.ndarray) -> np.ndarray:
+    """Up to 2 * ``LINKS`` neighbours of each node, -1 where there are fewer."""
+    size, square = len(vectors), np.square(vectors).sum(axis=1)
+    of, to = (np.concatenate(x) for x in zip(*(_kept_candidates(vectors, square, s) for s in range(0, size, BLOCK_NODES))))
+    links = np.unique(np.concatenate((of * size + to, to * size + of)))
     of, to = links // size, links % size
-    order = np.lexsort((apart[of, to], of))
+    order = np.lexsort((np.square(vectors[of] - vectors[to]).sum(axis=1), of))
     of, to = of[order], to[order]
     place = np.arange(len(of)) - np.searchsorted(of, of)
     table = np.full((size, 2 * LINKS), -1, np.int32)
@@ -62,15 +72,15 @@ def _neighbours(vectors: np.ndarray) -> np.ndarray:
 def build_graph(ids: np.ndarray, vectors: np.ndarray) -> dict:
     """The graph of one shard. Equal vectors are one node with sorted ids."""
     distinct, node = np.unique(vectors, axis=0, return_inverse=True)
-    order = np.lexsort((ids, node))
-    first = np.searchsorted(node[order], np.arange(len(distinct) + 1))
+    node, ids = np.unique(np.stack((node.ravel(), ids)), axis=1)
+    first = np.searchsorted(node, np.arange(len(distinct) + 1))
     chance = np.random.default_rng(len(ids)).random(len(distinct))
     levels = np.minimum(-np.log(chance) / math.log(LINKS), 8).astype(int)
     layers = []
     for level in range(levels.max() + 1):
         nodes = np.flatnonzero(levels >= level)
         layers.append((nodes, _neighbours(distinct[nodes])))
-    return {"vectors": distinct, "ids": ids[order], "first": first, "layers": layers}
+    return {"vectors": distinct, "ids": ids, "first": first, "layers": layers}
 
 
 def search_graph(graph: dict, query: np.ndarray, k: int) -> list[tuple[float, int]]:
@@ -101,11 +111,14 @@ def search_graph(graph: dict, query: np.ndarray, k: int) -> list[tuple[float, in
                     continue
                 heapq.heappush(open_, (d, n))
         at = int(nodes[max(best)[1]])
-    found = []
+    found, ids = [], set()
     for d, n in sorted((-d, n) for d, n in best):
         if len(found) >= k and d > found[k - 1][0]:
             break
-        found += [(d, int(i)) for i in graph["ids"][graph["first"][n]:graph["first"][n + 1]][:k]]
+        # An id with several vectors counts by its nearest one.
+        own = graph["ids"][graph["first"][n]:graph["first"][n + 1]][:k + len(ids)].tolist()
+        found += [(d, i) for i in own if i not in ids]
+        ids.update(own)
     return sorted(found)[:k]
 
 
