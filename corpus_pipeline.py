@@ -31,11 +31,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of texts that
-    share 80 % of their five-word shingles."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of texts that share 80 % of their five-word
+    shingles: the one with the smallest doc_id, or any where ids repeat or are null."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    key, keyed = "doc_id", docs
+    if ids < rows:
+        key, keyed = "_key", materialize(docs.withColumn("_key", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicate_components(keyed.select(F.col(key).alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
