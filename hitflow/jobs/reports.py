@@ -205,6 +205,14 @@ def page_transitions(spark, base_dir):
     return sessions.page_transitions(_records(spark, base_dir))
 
 
+def page_scan_report(spark, base_dir, threshold=5):
+    return pages.page_scan_report(_records(spark, base_dir), threshold)
+
+
+def visitor_retention(spark, base_dir):
+    return sessions.visitor_retention(_records(spark, base_dir))
+
+
 # Documents and index writes
 
 def visitor_doc_reconcile(spark, base_dir):
@@ -228,6 +236,11 @@ def index_write_latency(spark, base_dir):
         _records(spark, base_dir), read_table(spark, base_dir, "index_requests"), _responses(spark, base_dir))
 
 
+def log_delivery_audit(spark, base_dir):
+    return index_audit.log_delivery_audit(
+        _records(spark, base_dir), read_table(spark, base_dir, "index_requests"), _responses(spark, base_dir))
+
+
 # Topic positions
 
 def offset_gap_report(spark, base_dir):

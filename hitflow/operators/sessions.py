@@ -94,6 +94,18 @@ def new_visitors_daily(records: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors")))
 
 
+def visitor_retention(records: DataFrame) -> DataFrame:
+    """Per first day of an address and number of days later: how many of that day's
+    new addresses have a hit then, and their share."""
+    daily = visitor_hits(records).select("clientip", utc_day(F.col("record_ts")).alias("day")).distinct()
+    # An address has at most one row per day, as in new_visitors_daily.
+    first = F.min("day").over(Window.partitionBy("clientip"))
+    counted = (daily.withColumn("first_day", first).groupBy("first_day", F.datediff("day", "first_day").alias("days_later"))
+               .agg(F.count(F.lit(1)).alias("visitors")))
+    new = F.max("visitors").over(Window.partitionBy("first_day"))
+    return counted.select("first_day", "days_later", "visitors", (F.col("visitors") / new).alias("share"))
+
+
 def approx_daily_visitors(records: DataFrame, lg_k: int = 16) -> DataFrame:
     """Per UTC day: a HyperLogLog sketch estimate of distinct addresses
     (2^lg_k registers: about 0.4% standard error at 16, so well inside 3%)

@@ -42,6 +42,22 @@ def test_repairs_write_each_missing_document_once(spark, small_dir, records_rows
     assert everything.count() == everything.select("doc_id").distinct().count() == len(hits)
 
 
+def test_every_record_has_one_outcome(spark, small_dir, records_rows, index_tables):
+    hits, (requests, responses) = brute.hits(records_rows), index_tables
+    states = defaultdict(set)
+    for number, r in requests.items():
+        if r.doc_index == "webanalytics":
+            answer = responses.get(number)
+            states[r.src_partition, r.src_offset].add(
+                "unanswered" if answer is None else "failed" if answer.op_result is None else "indexed")
+    want = Counter()
+    for key, r in brute.distinct_records(records_rows).items():
+        outcome = next((o for o in ("indexed", "unanswered", "failed") if o in states[key]), "not_requested")
+        want[brute.utc(r[2]).date(), outcome if key in hits else "rejected"] += 1
+    got = {(r.day, r.outcome): r.records for r in reports.log_delivery_audit(spark, small_dir).collect()}
+    assert got == want and len({o for _, o in got}) == 5
+
+
 def test_write_latency(spark, small_dir, records_rows, index_tables):
     records, (requests, responses) = brute.distinct_records(records_rows), index_tables
     delays = defaultdict(list)
