@@ -28,7 +28,7 @@ from hitflow.llm.task_memory import returns_memory
 # The split pattern that belongs to the rank files of this vocabulary family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PIECES = 100_000
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 1_000_000
 WORD_BITS = 256
 NO_PAIR = np.iinfo(np.int32).max
 
