@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm import (byte_bpe, language_id, near_duplicates, personal_data, repeated_text, resampling,
-                         secret_scan, source_mix, toxicity, vector_codes, vector_index, version_sketch)
+                         secret_scan, source_mix, toxicity, vector_codes, vector_index)
 from hitflow.llm.samples import labelled_sample
 from hitflow.llm.text_arrays import small_batches
 from hitflow.session import materialize, new_run_dir
@@ -100,20 +100,6 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every document and of a version whose last half comes
-    from the next document, and how alike they are to the document's own."""
-    pairs = version_sketch.spliced_versions(table(spark, base_dir, "documents")).withColumn(
-        "edited_digests", version_sketch.sentence_digests(F.col("edited")))
-    own, edited = F.col("digests"), F.col("edited_digests")
-    return pairs.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        version_sketch.fingerprint(own).alias("fingerprint"),
-        version_sketch.fingerprint(edited).alias("edited_fingerprint"),
-        version_sketch.likeness(own, edited).alias("near_edited"),
-        version_sketch.likeness(own, F.col("next_digests")).alias("near_next"))
-
-
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many bytes of every document repeat an earlier passage of 100 bytes
     or more, and a digest of the bytes that remain."""
