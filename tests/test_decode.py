@@ -4,6 +4,7 @@ from datetime import datetime
 
 import brute
 import jsonref
+import pytest
 from pyspark.sql import functions as F
 
 from hitflow.functions.json_payload import whole_number
@@ -115,6 +116,20 @@ def test_hits_with_field_value(records_df):
     assert [r.src_offset for r in by_agent] == [0]
 
 
+def _sides_of_first_exchange(df):
+    """Operators of the plan before its first exchange, as rows pass through them, and after it."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    first = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    return "\n".join(lines[first + 1:]), "\n".join(lines[:first])
+
+
+@pytest.mark.parametrize("report", [decode.distinct_records])
+def test_records_are_dealt_out_before_copies_are_dropped(records_df, report):
+    # Else a task would hold all rows that it reads in memory.
+    before, after = _sides_of_first_exchange(report(records_df(odd_rows())))
+    assert "Aggregate" not in before and "Aggregate" in after
+
+
 def test_payload_field_profile(records_df):
     rows = odd_rows()
     expected = {}
