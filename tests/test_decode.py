@@ -123,13 +123,20 @@ def _sides_of_first_exchange(df):
     return "\n".join(lines[first + 1:]), "\n".join(lines[:first])
 
 
-@pytest.mark.parametrize("report", [decode.distinct_records])
+@pytest.mark.parametrize("report", [decode.payload_field_profile, decode.distinct_records])
 def test_records_are_dealt_out_before_copies_are_dropped(records_df, report):
     # Else a task would hold all rows that it reads in memory.
     before, after = _sides_of_first_exchange(report(records_df(odd_rows())))
     assert "Aggregate" not in before and "Aggregate" in after
 
 
+def test_profile_takes_the_last_value_of_a_repeated_name(records_df):
+    rows = [(0, 0, T0, None, '{"b":null,"a":1,"b":2,"a":null}'), (0, 1, T0, None, '{"a":null,"a":null,"b":1}'),
+            (0, 2, T0, None, '{"":null}'), (0, 3, T0, None, "{}")]
+    got = {tuple(r) for r in decode.payload_field_profile(records_df(rows + rows)).collect()}
+    assert got == {("a", 2, 2), ("b", 2, 0), ("", 1, 1)}
+
+
 def test_payload_field_profile(records_df):
     rows = odd_rows()
     expected = {}
